@@ -15,82 +15,110 @@ ignored, and a document of only unseen tokens scores ``base(c)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Scores are compared after rounding to this many places; ties go to the smaller class name.
 SCORE_DIGITS = 9
 
 
-def nb_counts(tokens: DataFrame, doc: str = "imsi", token: str = "token", category: str = "m2m_or_human") -> DataFrame:
+def nb_counts(tokens: DataFrame, doc: str = "imsi", token: str = "token", category: str = "m2m_or_human",
+              by: Sequence[str] = ()) -> DataFrame:
     """``(token, category, doc_count, class_docs)``: documents of the class holding the token.
 
     A document is a distinct ``(doc, category)`` pair, so a subscriber seen with two labels
-    is one document per label; a repeated token counts once per document.
+    is one document per label; a repeated token counts once per document. ``by`` columns
+    (such as a fold) train one independent model per value.
     """
-    presence = tokens.select(doc, category, token).distinct()
-    return presence_counts(presence, doc, token, category)
+    presence = tokens.select(*by, doc, category, token).distinct()
+    return presence_counts(presence, doc, token, category, by)
 
 
 def presence_counts(presence: DataFrame, doc: str = "imsi", token: str = "token",
-                    category: str = "m2m_or_human") -> DataFrame:
-    """Counts from distinct ``(doc, category, token)`` presence rows."""
-    per_token = presence.groupBy(token, category).agg(F.count(F.lit(1)).alias("doc_count"))
-    per_class = presence.groupBy(category).agg(F.count_distinct(doc).alias("class_docs"))
-    out = per_token.join(per_class, category, "inner")
-    return out.select(F.col(token).alias("token"), F.col(category).alias("category"),
+                    category: str = "m2m_or_human", by: Sequence[str] = ()) -> DataFrame:
+    """Counts from distinct ``(by..., doc, category, token)`` presence rows."""
+    by = list(by)
+    per_token = presence.groupBy(*by, token, category).agg(F.count(F.lit(1)).alias("doc_count"))
+    per_class = presence.groupBy(*by, category).agg(F.count_distinct(doc).alias("class_docs"))
+    out = per_token.join(per_class, by + [category], "inner")
+    return out.select(*by, F.col(token).alias("token"), F.col(category).alias("category"),
                       F.col("doc_count").cast("bigint"), F.col("class_docs").cast("bigint"))
 
 
-def nb_train(counts: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Model table ``(token, category, doc_count, class_docs, prob, prior, log_absent)``.
+def _per_group(df: DataFrame, by: list[str], entries: Column, name: str) -> DataFrame:
+    """One row per group holding a small array (one entry per class)."""
+    return df.groupBy(*by).agg(entries.alias(name))
+
+
+def nb_train(counts: DataFrame, alpha=1.0, by: Sequence[str] = ()) -> DataFrame:
+    """Model table ``(by..., token, category, doc_count, class_docs, prob, prior, log_absent)``.
 
     One row per vocabulary token and class, including tokens a class never saw. The class
-    list (one entry per label) arrives as a scalar subquery and is exploded beside each
-    token, so no cross join is planned.
+    list (one entry per label) is exploded beside each token: as a scalar subquery when
+    there is one model, or joined from a table with one row per group, so no cross join
+    is planned. ``alpha`` may be a number or a column (one smoothing constant per group).
     """
-    classes = counts.select("category", "class_docs").distinct()
-    class_list = classes.select(
-        F.sort_array(F.collect_list(F.struct("category", "class_docs"))).alias("c")).scalar()
-    total_docs = classes.select(F.sum("class_docs")).scalar()
-    vocab = counts.select("token").distinct()
-    grid = vocab.select("token", F.explode(class_list).alias("_c")).select(
-        "token", F.col("_c.category").alias("category"), F.col("_c.class_docs").alias("class_docs"))
-    seen = counts.select("token", "category", "doc_count")
-    model = grid.join(seen, ["token", "category"], "left")
+    by = list(by)
+    classes = counts.select(*by, "category", "class_docs").distinct()
+    entries = F.sort_array(F.collect_list(F.struct("category", "class_docs")))
+    vocab = counts.select(*by, "token").distinct()
+    if by:
+        lists = _per_group(classes, by, entries, "_cl").withColumn(
+            "_total", F.aggregate("_cl", F.lit(0).cast("bigint"), lambda acc, x: acc + x["class_docs"]))
+        grid = vocab.join(lists, by, "inner")
+        class_list, total_docs = F.col("_cl"), F.col("_total")
+    else:
+        grid = vocab
+        class_list = classes.select(entries.alias("c")).scalar()
+        total_docs = classes.select(F.sum("class_docs")).scalar()
+    grid = grid.select(*by, "token", F.explode(class_list).alias("_c"), total_docs.alias("_total")).select(
+        *by, "token", F.col("_c.category").alias("category"), F.col("_c.class_docs").alias("class_docs"), "_total")
+    seen = counts.select(*by, "token", "category", "doc_count")
+    model = grid.join(seen, by + ["token", "category"], "left")
+    a = alpha if isinstance(alpha, Column) else F.lit(float(alpha))
     n = F.coalesce(F.col("doc_count"), F.lit(0)).cast("bigint")
-    prob = (n + F.lit(alpha)) / (F.col("class_docs") + F.lit(2.0 * alpha))
+    prob = (n + a) / (F.col("class_docs") + F.lit(2.0) * a)
     return model.select(
-        "token", "category", n.alias("doc_count"), F.col("class_docs").cast("bigint"),
+        *by, "token", "category", n.alias("doc_count"), F.col("class_docs").cast("bigint"),
         prob.cast("double").alias("prob"),
-        (F.col("class_docs") / total_docs).cast("double").alias("prior"),
+        (F.col("class_docs") / F.col("_total")).cast("double").alias("prior"),
         F.log1p(-prob).alias("log_absent"),
     )
 
 
-def nb_class_scores(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", token: str = "token") -> DataFrame:
-    """``(doc, category, loglik, rank)`` for every document and every class of the model.
+def nb_class_scores(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", token: str = "token",
+                    by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., doc, category, loglik, rank)`` for every document and every class of its model.
 
     ``rank`` is 1 for the best class: highest score rounded to 9 places, then smaller name.
     """
-    present = doc_tokens.select(doc, F.col(token).alias("token")).distinct()
-    deltas = model.select("token", "category", (F.log("prob") - F.col("log_absent")).alias("_w"))
-    sums = present.join(deltas, "token", "inner").groupBy(doc, "category").agg(F.sum("_w").alias("_s"))
-    base = model.groupBy("category").agg(
+    by = list(by)
+    present = doc_tokens.select(*by, doc, F.col(token).alias("token")).distinct()
+    deltas = model.select(*by, "token", "category", (F.log("prob") - F.col("log_absent")).alias("_w"))
+    sums = (present.join(deltas, by + ["token"], "inner")
+            .groupBy(*by, doc, "category").agg(F.sum("_w").alias("_s")))
+    base = model.groupBy(*by, "category").agg(
         (F.log(F.first("prior")) + F.sum("log_absent")).alias("base"))
-    base_list = base.select(F.sort_array(F.collect_list(F.struct("category", "base"))).alias("b")).scalar()
-    docs = present.select(doc).distinct()
-    grid = docs.select(doc, F.explode(base_list).alias("_b")).select(
-        doc, F.col("_b.category").alias("category"), F.col("_b.base").alias("base"))
-    scored = grid.join(sums, [doc, "category"], "left").select(
-        doc, "category", (F.col("base") + F.coalesce(F.col("_s"), F.lit(0.0))).alias("loglik"))
-    order = Window.partitionBy(doc).orderBy(F.round("loglik", SCORE_DIGITS).desc(), F.col("category").asc())
+    entries = F.sort_array(F.collect_list(F.struct("category", "base")))
+    docs = present.select(*by, doc).distinct()
+    if by:
+        grid = docs.join(_per_group(base, by, entries, "_bl"), by, "inner")
+        base_list = F.col("_bl")
+    else:
+        grid, base_list = docs, base.select(entries.alias("b")).scalar()
+    grid = grid.select(*by, doc, F.explode(base_list).alias("_b")).select(
+        *by, doc, F.col("_b.category").alias("category"), F.col("_b.base").alias("base"))
+    scored = grid.join(sums, by + [doc, "category"], "left").select(
+        *by, doc, "category", (F.col("base") + F.coalesce(F.col("_s"), F.lit(0.0))).alias("loglik"))
+    order = Window.partitionBy(*by, doc).orderBy(F.round("loglik", SCORE_DIGITS).desc(), F.col("category").asc())
     return scored.withColumn("rank", F.row_number().over(order))
 
 
 def nb_predict(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", token: str = "token",
-               top_k: int = 1) -> DataFrame:
-    """``(doc, prediction, loglik)``: the best ``top_k`` classes per document (one row each)."""
-    scores = nb_class_scores(doc_tokens, model, doc, token)
+               top_k: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., doc, prediction, loglik)``: the best ``top_k`` classes per document."""
+    scores = nb_class_scores(doc_tokens, model, doc, token, by)
     return scores.filter(F.col("rank") <= top_k).select(
-        doc, F.col("category").alias("prediction"), "loglik")
+        *by, doc, F.col("category").alias("prediction"), "loglik")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trafficlens.operators.bayes import nb_predict
 from trafficlens.operators.features import tokenize
@@ -59,3 +60,110 @@ def score_held_out_subscribers(spark: SparkSession, tables_dir: str) -> DataFram
     matched = store.read_files("matched_sessions")
     trained = run_training(spark, matched, store)
     return run_scoring(spark, matched, trained["model"], store)["result"]
+
+
+# -- jobs over a folder of input tables --------------------------------------------------
+
+def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trafficlens.plans.setup import prepared
+
+    return prepared(spark, tables_dir).matched
+
+
+def _model(matched: DataFrame, alpha: float = 1.0, kind: str = "clean") -> DataFrame:
+    from trafficlens.plans.train import train, training_rows
+
+    return train(training_rows(matched), alpha, kind).model
+
+
+def nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best class and score per test subscriber; the prediction table is stored."""
+    matched = _matched(spark, tables_dir)
+    predictions = nb_predict(test_tokens(test_rows(matched)), _model(matched))
+    return TableStore.for_job(spark, "prediction").replace(predictions, "nb_predictions")
+
+
+def nb_class_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every class score per test subscriber with its rank."""
+    from trafficlens.operators.bayes import nb_class_scores
+
+    matched = _matched(spark, tables_dir)
+    scores = nb_class_scores(test_tokens(test_rows(matched)), _model(matched))
+    return scores.select("imsi", "category", "loglik", F.col("rank").cast("int"))
+
+
+def session_predictions(matched: DataFrame, model: DataFrame, kind: str = "clean") -> DataFrame:
+    """Each test matched row beside its subscriber's prediction and score."""
+    rows = test_rows(matched)
+    predictions = nb_predict(test_tokens(rows, kind), model)
+    return rows.select("imsi", "imei", LABEL).join(predictions, "imsi", "inner").select(
+        "imsi", "imei", LABEL, "prediction", "loglik")
+
+
+def predictions_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction beside every test session, repeats and catalog fan-out kept."""
+    matched = _matched(spark, tables_dir)
+    return session_predictions(matched, _model(matched))
+
+
+def device_mean_loglik(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session-weighted mean score per device, true label and prediction."""
+    per_session = predictions_per_session(spark, tables_dir)
+    return per_session.groupBy("imei", LABEL, "prediction").agg(F.avg("loglik").alias("loglik"))
+
+
+def subscriber_tac_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (imsi, imeitac) pairs of the held-out split."""
+    return test_rows(_matched(spark, tables_dir)).select("imsi", "imeitac").distinct()
+
+
+def subscriber_device_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (imsi, imei, label) triples of the held-out split."""
+    return subscriber_devices(test_rows(_matched(spark, tables_dir)))
+
+
+def publish_result_descriptor(spark: SparkSession, tables_dir: str, result_table: str = RESULT_TABLE,
+                              title: str = "Predicted Results", where: str = "") -> DataFrame:
+    """Store the scoring result under ``result_table`` and append its display descriptor."""
+    store = TableStore.for_job(spark, "publish")
+    matched = _matched(spark, tables_dir)
+    store.replace(score(matched, _model(matched))[1], result_table)
+    descriptor = table_descriptor(spark, result_table, title, where)
+    store.append(descriptor, "reports")
+    return descriptor
+
+
+def append_report_rows(spark: SparkSession, tables_dir: str, runs: int = 2) -> DataFrame:
+    """Append the word clouds and the result descriptor to a new report table ``runs`` times."""
+    import uuid
+
+    from trafficlens.operators.reports import wordcloud_json, wordcloud_rows
+    from trafficlens.plans.train import top_rows, train, training_rows
+
+    store = TableStore.for_job(spark, "report_rows")
+    table = f"reports_{uuid.uuid4().hex[:12]}"
+    matched = _matched(spark, tables_dir)
+    clouds = wordcloud_json(wordcloud_rows(spark, top_rows(train(training_rows(matched)))))
+    descriptor = table_descriptor(spark, RESULT_TABLE)
+    report = None
+    for _ in range(runs):
+        store.append(clouds, table)
+        report = store.append(descriptor, table)
+    return report
+
+
+def classify_sessions_raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-token variant: store splits, tokens, model and predictions; per-session result."""
+    from trafficlens.operators.features import tokenize as _tokenize
+    from trafficlens.plans.train import train, training_rows
+
+    store = TableStore.for_job(spark, "raw_tokens")
+    matched = _matched(spark, tables_dir)
+    train_rows = store.replace(training_rows(matched), "imei_dataset_train")
+    held_out = store.replace(test_rows(matched), "imei_dataset_test")
+    store.replace(_tokenize(train_rows, ["imsi", "imei", LABEL], kind="raw"), "train_raw_tokens")
+    tokens = store.replace(_tokenize(held_out, ["imsi"], kind="raw").distinct(), "test_raw_tokens")
+    model = store.replace(train(train_rows, kind="raw").model, "nb_model_raw")
+    predictions = store.replace(nb_predict(tokens, model), "nb_predictions_raw")
+    return held_out.select("imsi", "imei", LABEL).join(predictions, "imsi", "inner").select(
+        "imsi", "imei", LABEL, "prediction", "loglik")

@@ -12,10 +12,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trafficlens.operators.matching import longest_prefix_join, prefix_unmatched
+from trafficlens.operators.broadcast import broadcast_if_small
+from trafficlens.operators.matching import longest_prefix_join, match_tiers, prefix_join, prefix_unmatched
+from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.prepare import labelled_catalog, sessions, with_label
-from trafficlens.schema import FEATURES, MATCHED_COLUMNS, SESSION_COLUMNS
+from trafficlens.schema import FEATURES, LABEL, MATCHED_COLUMNS, PREFIX_LENGTHS, SESSION_COLUMNS, UNMATCHED_TIER, tier_tag
 from trafficlens.sources.store import TableStore
 from trafficlens.sources.tables import read_feeds, read_table
 
@@ -90,3 +93,99 @@ def stage_labelled_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = prepared(spark, tables_dir)
     store.replace(out.catalog_with_label, "catalog_with_label")
     return store.replace(out.matching_catalog, "matching_catalog", bucket_by="imeitac", buckets=8)
+
+
+def match_prefix_tier(spark: SparkSession, tables_dir: str, length: int = 8) -> DataFrame:
+    """One matching round at one prefix length: every session and labelled line pair."""
+    catalog, _ = read_inputs(spark, tables_dir)
+    joined = prefix_join(sessions_of(spark, tables_dir), labelled_catalog(catalog), length=length)
+    return joined.select("imsi", "imei", "product", "imeitac", LABEL, "imei_match")
+
+
+def sessions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid shaped sessions of both feeds."""
+    _, feeds = read_inputs(spark, tables_dir)
+    return sessions(feeds)
+
+
+def remove_matched_sessions(spark: SparkSession, tables_dir: str, length: int = 8) -> DataFrame:
+    """Sessions left for the next round after removing every IMEI matched at ``length``.
+
+    A session's IMEI is matched at a length exactly when its own prefix is a labelled TAC,
+    so the removal is an anti join of each session's prefix to the (size-checked,
+    broadcast) distinct TACs, with no shuffle of the traffic.
+    """
+    catalog, _ = read_inputs(spark, tables_dir)
+    keys = broadcast_if_small(labelled_catalog(catalog).select(F.col("imeitac").alias("_tac")).distinct())
+    s = sessions_of(spark, tables_dir)
+    return s.join(keys, F.col(f"imei_{length}") == F.col("_tac"), "left_anti").select("imsi", "imei", "product")
+
+
+def match_longest_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions joined to the labelled lines of their longest matching prefix."""
+    return prepared(spark, tables_dir).matched.select("imsi", "imei", "product", "imeitac", LABEL, "imei_match")
+
+
+def match_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched rows per network and tier, unmatched sessions per network; all combinations."""
+    out = prepared(spark, tables_dir)
+    matched = out.matched.select("product", F.col("imei_match").alias("tier"), "imsi", "imei")
+    unmatched = out.unmatched.select("product", F.lit(UNMATCHED_TIER).alias("tier"), "imsi", "imei")
+    counts = matched.unionByName(unmatched).groupBy("product", "tier").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("imsi", "imei").alias("sessions"))
+    tiers = [tier_tag(n) for n in PREFIX_LENGTHS] + [UNMATCHED_TIER]
+    grid = spark.createDataFrame([(p, t) for p in ("3G", "4G") for t in tiers], "product string, tier string")
+    joined = grid.join(counts, ["product", "tier"], "left")
+    return joined.select("product", "tier", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                         F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
+
+
+def matched_device_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matched IMEI: its TAC, tier, valid sessions before fan-out and catalog lines."""
+    catalog, _ = read_inputs(spark, tables_dir)
+    lines = labelled_catalog(catalog).groupBy("imeitac").agg(F.count(F.lit(1)).alias("lines"))
+    tagged = match_tiers(sessions_of(spark, tables_dir).select("imei"), labelled_catalog(catalog))
+    per_device = (tagged.filter(F.col("imeitac").isNotNull())
+                  .groupBy("imei", "imeitac", "imei_match").agg(F.count(F.lit(1)).alias("sessions")))
+    return per_device.join(lines, "imeitac", "inner").select(
+        "imei", "imeitac", "imei_match", F.col("sessions").cast("bigint"), F.col("lines").cast("bigint"))
+
+
+def unmatched_tac_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched valid sessions per 8-character IMEI prefix."""
+    un = prepared(spark, tables_dir).unmatched
+    return un.groupBy("imei_8").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("imsi").alias("subscribers"),
+        F.count_distinct("imei").alias("devices"))
+
+
+def subscriber_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers whose matched rows carry two or more labels."""
+    m = prepared(spark, tables_dir).matched
+    per = m.groupBy("imsi").agg(
+        F.sort_array(F.collect_set(LABEL)).alias("labels"), F.count_distinct("imei").alias("devices"),
+        F.count(F.lit(1)).alias("rows"))
+    return per.filter(F.size("labels") >= 2).select("imsi", "labels", F.col("devices").cast("bigint"),
+                                                    F.col("rows").cast("bigint"))
+
+
+def replace_matched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the matched sessions under one name, replacing any earlier copy atomically."""
+    store = TableStore.for_job(spark, "matched_table")
+    return store.replace(prepared(spark, tables_dir).matched, "imei_dataset_all2")
+
+
+def bucket_sessions_by_imsi(spark: SparkSession, tables_dir: str, buckets: int = MATCHED_BUCKETS) -> DataFrame:
+    """Store matched sessions bucketed by subscriber and return the stored table."""
+    store = TableStore.for_job(spark, "bucketed_sessions")
+    m = prepared(spark, tables_dir).matched.select("imsi", "imei", LABEL, "imei_match", "product")
+    return store.replace(m, "sessions_by_imsi", bucket_by="imsi", buckets=buckets)
+
+
+def number_sessions_by_imsi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number matched sessions 1..n in subscriber order; store them bucketed by subscriber."""
+    m = prepared(spark, tables_dir).matched
+    numbered = number_rows(m, ["imsi", "imei", "product", "imeitac"], name="recno")
+    store = TableStore.for_job(spark, "numbered_sessions")
+    return store.replace(numbered.select("recno", *MATCHED_COLUMNS), "imei_dataset_numbered",
+                         bucket_by="imsi", buckets=MATCHED_BUCKETS)

@@ -104,3 +104,140 @@ def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alp
         stored["wordclouds"] = clouds
         store.append(wordcloud_json(clouds), "reports")
     return stored
+
+
+# -- jobs over a folder of input tables --------------------------------------------------
+
+def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trafficlens.plans.setup import prepared
+
+    return prepared(spark, tables_dir).matched
+
+
+def _split_tokens(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    from trafficlens.operators.split import split_label
+
+    m = _matched(spark, tables_dir).withColumn("split", split_label("imsi")).filter(F.col("split").isNotNull())
+    return tokenize(m, ["imsi", "imei", LABEL, "split"], kind=kind)
+
+
+def _trained(spark: SparkSession, tables_dir: str, alpha: float = 1.0, kind: str = "clean") -> TrainOutputs:
+    return train(training_rows(_matched(spark, tables_dir)), alpha, kind)
+
+
+def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each matched subscriber with its split; non-numeric subscriber numbers get none."""
+    from trafficlens.operators.split import split_label
+
+    m = _matched(spark, tables_dir).select("imsi").distinct()
+    return m.select("imsi", split_label("imsi").alias("split")).filter(F.col("split").isNotNull())
+
+
+def unpivot_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows as (attribute, value) rows, eight per row, NULL values kept."""
+    from trafficlens.operators.features import unpivot_features
+
+    return unpivot_features(training_rows(_matched(spark, tables_dir)), ["imsi", "imei", LABEL])
+
+
+def raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ``attribute-value`` tokens of both splits."""
+    return _split_tokens(spark, tables_dir, "raw").select("imsi", "imei", LABEL, "split", "token")
+
+
+def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean tokens of both splits: first space made '_', cut to 40 characters."""
+    return _split_tokens(spark, tables_dir, "clean").select("imsi", "imei", LABEL, "split", "token")
+
+
+def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term frequency of each clean token in each training subscriber's document."""
+    return _trained(spark, tables_dir).term_frequency
+
+
+def subscriber_document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of training subscribers with at least one token (the IDF's N)."""
+    counts = _trained(spark, tables_dir).counts
+    return counts.agg(F.count_distinct("imsi").cast("bigint").alias("documents"))
+
+
+def tfidf_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight per training subscriber and clean token."""
+    return _trained(spark, tables_dir).weights
+
+
+def _test_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = test_rows(_matched(spark, tables_dir))
+    counts = token_counts(tokenize(rows, ["imsi"]), ["imsi"])
+    return term_frequency(counts, "imsi", "token", counted=True).drop("count")
+
+
+def tfidf_test_recomputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF of test subscribers with the IDF taken from the test split alone."""
+    return tf_idf(_test_tf(spark, tables_dir))
+
+
+def tfidf_test_train_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF of test subscribers weighted by the training IDF; unseen terms dropped."""
+    idf = _trained(spark, tables_dir).weights.select("term", "idf").distinct()
+    return tf_idf(_test_tf(spark, tables_dir), idf=idf)
+
+
+def attach_labels_to_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training weights once per distinct device and label of the subscriber."""
+    out = _trained(spark, tables_dir)
+    return weights_per_device(out.weights, out.sessions)
+
+
+def nb_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per class containing each clean training token."""
+    return _trained(spark, tables_dir).nb_counts
+
+
+def nb_model(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+    """The Bernoulli naive Bayes model over clean tokens."""
+    return _trained(spark, tables_dir, alpha).model.select("token", "category", "prob", "prior", "log_absent")
+
+
+def nb_model_raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The naive Bayes model over raw tokens."""
+    return _trained(spark, tables_dir, kind="raw").model.select("token", "category", "prob", "prior", "log_absent")
+
+
+def train_nb_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run set-up and the whole training job, storing its tables; return the model table."""
+    from trafficlens.plans.setup import run_setup
+
+    store = TableStore.for_job(spark, "training")
+    run_setup(spark, tables_dir, store)
+    stored = run_training(spark, store.read_files("matched_sessions"), store)
+    return stored["model"].select("token", "category", "doc_count", "class_docs", "prob", "prior")
+
+
+def train_tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the per-subscriber weights and the weights repeated per training session."""
+    out = _trained(spark, tables_dir)
+    store = TableStore.for_job(spark, "training_weights")
+    weights = store.replace(out.weights, "train_tfidf")
+    return store.replace(weights_per_session(weights, out.sessions), "train_tfidf_sessions")
+
+
+def train_wordcloud_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two word-cloud rows, each also appended as JSON text to the report table."""
+    clouds = wordcloud_rows(spark, top_rows(_trained(spark, tables_dir)))
+    store = TableStore.for_job(spark, "wordclouds")
+    store.append(wordcloud_json(clouds), "reports")
+    return clouds
+
+
+def top_label_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Top ``k`` session-weighted training rows per report label, terms may repeat."""
+    return top_rows(_trained(spark, tables_dir), k)
+
+
+def top_label_terms_distinct(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Top ``k`` distinct terms per report label by their largest weight."""
+    from trafficlens.operators.reports import top_distinct_terms
+
+    out = _trained(spark, tables_dir)
+    return top_distinct_terms(out.weights, out.sessions, k=k)
