@@ -458,3 +458,11 @@ SELECT CAST(a.alpha AS DOUBLE) AS alpha, count(r.imsi) AS rows,
        count(r.imsi) FILTER (WHERE r.prediction = r.m2m_or_human) AS correct,
        CASE WHEN count(r.imsi) > 0 THEN count(r.imsi) FILTER (WHERE r.prediction = r.m2m_or_human) / count(r.imsi) END AS accuracy
 FROM alphas a LEFT JOIN ares r ON CAST(a.alpha AS DOUBLE) = r.alpha GROUP BY a.alpha"""
+
+# Set-up per call date: the date is part of each session, and matching depends only on
+# the IMEI, so matching all dates at once gives every date's rows.
+_DATED_SESSION_CTES = SESSION_CTES.replace("'3G' AS product", "'3G' AS product, call_start_dt").replace(
+    "{shape}, '4G'".format(shape=_SHAPE), "{shape}, '4G', call_start_dt".format(shape=_SHAPE))
+
+PREPARE_BY_CALL_DATE_SQL = ("WITH" + CATALOG_CTES + "," + _DATED_SESSION_CTES + "," + MATCH_CTES
+                            + f"\nSELECT {MATCHED_COLUMN_LIST}, call_start_dt FROM matched WHERE call_start_dt IS NOT NULL")
