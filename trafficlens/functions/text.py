@@ -39,10 +39,12 @@ def raw_token(attribute, value) -> Column:
 def clean_token(attribute, value, width: int = 40) -> Column:
     """``attribute-value`` with the value's first space made '_', cut to ``width`` characters.
 
-    Only the first space is replaced; the anchored pattern cannot reach past it. NULL values
-    give NULL, so they yield no token.
+    Only the first space is replaced (an overlay at its position, no regular expression).
+    NULL values give NULL, so they yield no token.
     """
-    first_space = F.regexp_replace(_col(value), r"^([^ ]*) ", "$1_")
+    v = _col(value)
+    at = F.instr(v, " ")
+    first_space = F.when(at > 0, F.overlay(v, F.lit("_"), at, F.lit(1))).otherwise(v)
     return F.substring(F.concat(_col(attribute), F.lit("-"), first_space), 1, width)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import key_prefix
-from trafficlens.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from trafficlens.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small, is_small
 from trafficlens.schema import PREFIX_LENGTHS, tier_tag
 
 
@@ -42,9 +42,13 @@ def remove_matched(facts: DataFrame, matched: DataFrame, key: str = "imei") -> D
 
 
 def _winning_tac(facts: DataFrame, catalog: DataFrame, key: str, catalog_key: str,
-                 lengths: Sequence[int], max_broadcast_rows: int) -> DataFrame:
+                 lengths: Sequence[int], max_broadcast_rows: int, small: bool | None = None) -> DataFrame:
     """Facts with ``_tac`` (the longest matching labelled TAC) and ``_tier`` appended."""
-    keys = broadcast_if_small(catalog.select(catalog_key).distinct(), max_broadcast_rows)
+    keys = catalog.select(catalog_key).distinct()
+    if small is None:
+        keys = broadcast_if_small(keys, max_broadcast_rows)
+    elif small:
+        keys = F.broadcast(keys)
     out = facts
     hits = []
     for n in lengths:
@@ -70,10 +74,12 @@ def longest_prefix_join(facts: DataFrame, catalog: DataFrame, key: str = "imei",
     Facts with no match yield nothing. An unlabelled longer TAC never blocks a shorter
     labelled one, because only the given (labelled) catalog is consulted.
     """
-    tagged = _winning_tac(facts, catalog, key, catalog_key, lengths, max_broadcast_rows)
+    # One size check covers both sides: there are never more distinct TACs than lines.
+    small = is_small(catalog, max_broadcast_rows)
+    tagged = _winning_tac(facts, catalog, key, catalog_key, lengths, max_broadcast_rows, small)
     # Fresh aliases keep the catalog's columns distinct from the keys derived from it.
-    lines = broadcast_if_small(catalog.select(*[F.col(c).alias(c) for c in catalog.columns]),
-                               max_broadcast_rows)
+    lines = catalog.select(*[F.col(c).alias(c) for c in catalog.columns])
+    lines = F.broadcast(lines) if small else lines
     joined = tagged.filter(F.col("_tac").isNotNull()).join(lines, F.col("_tac") == F.col(catalog_key), "inner")
     return joined.select(*facts.columns, *catalog.columns, F.col("_tier").alias("imei_match"))
 

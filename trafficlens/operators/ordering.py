@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.repeat import CHUNK_ROWS
+from trafficlens.sources.store import materialize
 
 
 def _asc(c) -> Column:
@@ -38,9 +39,8 @@ def number_rows(df: DataFrame, order_by: Sequence = (), name: str = "recno", lim
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    ranged = (grouped.repartitionByRange(n_parts, *keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
+    ranged = materialize(grouped.repartitionByRange(n_parts, *keys)
+                         .withColumn("_pid", F.spark_partition_id()), "ranged")
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_end", F.sum("_m").over(within))
     sizes = ranged.groupBy("_pid").agg(F.sum("_m").alias("_size"))

@@ -51,14 +51,14 @@ def run_scoring(spark: SparkSession, matched: DataFrame, model: DataFrame, store
 
 
 def score_held_out_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set-up, training and scoring in order, each stage storing its tables; the result rows."""
+    """Set-up, model training and scoring in order, each stage storing its tables; the result rows."""
     from trafficlens.plans.setup import run_setup
     from trafficlens.plans.train import run_training
 
     store = TableStore.for_job(spark, "scoring")
     run_setup(spark, tables_dir, store)
     matched = store.read_files("matched_sessions")
-    trained = run_training(spark, matched, store)
+    trained = run_training(spark, matched, store, weights=False)
     return run_scoring(spark, matched, trained["model"], store)["result"]
 
 

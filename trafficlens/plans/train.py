@@ -18,7 +18,7 @@ from trafficlens.operators.repeat import repeat_rows
 from trafficlens.operators.reports import top_weight_rows, wordcloud_json, wordcloud_rows
 from trafficlens.operators.split import split_by_key
 from trafficlens.schema import LABEL
-from trafficlens.sources.store import TableStore
+from trafficlens.sources.store import TableStore, materialize
 
 DOC_KEYS = ("imsi", LABEL)
 
@@ -48,9 +48,15 @@ def session_multiplicity(rows: DataFrame) -> DataFrame:
 
 def train(train_rows: DataFrame, alpha: float = 1.0, kind: str = "clean",
           counts: DataFrame | None = None) -> TrainOutputs:
-    """All training outputs as lazy DataFrames from the training split's matched rows."""
+    """All training outputs from the training split's matched rows.
+
+    The token counts feed both branches and the model's small scalar subqueries, so they
+    are written once to the session's checkpoint folder (which also cuts the lineage back
+    to the traffic scan) unless the caller passes stored counts.
+    """
     if counts is None:
-        counts = token_counts(tokenize(train_rows, ["imsi", LABEL], kind=kind), DOC_KEYS)
+        counts = materialize(token_counts(tokenize(train_rows, ["imsi", LABEL], kind=kind), DOC_KEYS),
+                             "train_token_counts")
     tf = term_frequency(counts, "imsi", "token", counted=True)
     weights = tf_idf(tf.drop("count"))
     nb = presence_counts(counts.select("imsi", LABEL, "token"), "imsi", "token", LABEL)
@@ -82,8 +88,9 @@ def top_rows(out: TrainOutputs, k: int = 20) -> DataFrame:
 
 
 def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alpha: float = 1.0,
-                 reports: bool = True) -> dict[str, DataFrame]:
-    """Store the token counts, weights, weight-session table and model; append word clouds.
+                 weights: bool = True) -> dict[str, DataFrame]:
+    """Store the token counts and the model; with ``weights``, also the TF-IDF tables and
+    the word-cloud report rows.
 
     The token counts are stored first and every later table reads them back, which cuts
     the lineage to the traffic scan.
@@ -91,18 +98,18 @@ def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alp
     rows = training_rows(matched)
     counts = store.replace(token_counts(tokenize(rows, ["imsi", LABEL]), DOC_KEYS), "train_token_counts")
     out = train(rows, alpha, counts=counts)
-    stored = {"counts": counts}
+    stored = {"counts": counts, "model": store.replace(out.model, "nb_model")}
+    if not weights:
+        return stored
     stored["weights"] = store.replace(out.weights, "train_tfidf")
     out.weights = stored["weights"]
     stored["sessions"] = store.replace(out.sessions, "train_device_sessions")
     out.sessions = stored["sessions"]
     stored["weights_sessions"] = store.replace(weights_per_session(out.weights, out.sessions),
                                                "train_tfidf_sessions")
-    stored["model"] = store.replace(out.model, "nb_model")
-    if reports:
-        clouds = wordcloud_rows(spark, top_rows(out))
-        stored["wordclouds"] = clouds
-        store.append(wordcloud_json(clouds), "reports")
+    clouds = wordcloud_rows(spark, top_rows(out))
+    stored["wordclouds"] = clouds
+    store.append(wordcloud_json(clouds), "reports")
     return stored
 
 

@@ -147,6 +147,19 @@ class TableStore:
         return self.spark.read.parquet(current["path"])
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new folder under the session's checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the stored files, not from the
+    traffic scan) and gives the planner real file sizes for later join choices. Unlike
+    ``DataFrame.checkpoint``, the input is computed once.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/trafficlens/stages/{name}-{_new_version()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_statistics(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values per column, in one pass per column set.
 

@@ -9,19 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficlens.schema import FEED_TABLES
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when its files split into fewer.
+
+    A large input already splits into many more tasks than there are cores and is left
+    alone; a few large unsplittable files (one row group each) would otherwise confine
+    every narrow step after the scan to a few tasks. Filters and projections still reach
+    the Parquet reader through the repartition.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               columns: Iterable[str] | None = None) -> DataFrame:
+               columns: Iterable[str] | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read table ``name`` stored under ``tables_dir``, whole or projected.
 
     The projection is applied before any other step, so the Parquet scan reads only
-    those columns.
+    those columns. With ``min_partitions`` the scan is spread as :func:`spread` does.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*columns) if columns is not None else df
+    df = df.select(*columns) if columns is not None else df
+    return spread(df, min_partitions) if min_partitions else df
 
 
 def read_feeds(spark: SparkSession, tables_dir: str, columns: Iterable[str] | None = None,
                feeds: dict[str, str] = FEED_TABLES) -> dict[str, DataFrame]:
-    """The traffic feeds keyed by network tag ('3G', '4G')."""
+    """The traffic feeds keyed by network tag ('3G', '4G'), each spread over the cluster's cores."""
     cols = list(columns) if columns is not None else None
-    return {tag: read_table(spark, tables_dir, table, cols) for tag, table in feeds.items()}
+    cores = spark.sparkContext.defaultParallelism
+    return {tag: read_table(spark, tables_dir, table, cols, min_partitions=cores)
+            for tag, table in feeds.items()}
