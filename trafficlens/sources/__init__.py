@@ -2,13 +2,14 @@
 
 from trafficlens.sources.delimited import load_delimited_lines, split_delimited
 from trafficlens.sources.store import TableStore, table_statistics, work_dir
-from trafficlens.sources.tables import read_feeds, read_table
+from trafficlens.sources.tables import read_feeds, read_table, stream_table
 
 __all__ = [
     "TableStore",
     "load_delimited_lines",
     "read_feeds",
     "read_table",
+    "stream_table",
     "split_delimited",
     "table_statistics",
     "work_dir",

@@ -40,3 +40,20 @@ def read_feeds(spark: SparkSession, tables_dir: str, columns: Iterable[str] | No
     cores = spark.sparkContext.defaultParallelism
     return {tag: read_table(spark, tables_dir, table, cols, min_partitions=cores)
             for tag, table in feeds.items()}
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` read as a stream of arriving files, oldest file first.
+
+    Each new file under the table's path is a delivery. The path is given as a glob (a
+    one-character class around its last letter), which lets a table stored as a single
+    Parquet file be streamed as well as a folder of files. The schema is taken from the
+    files present now, since a stream cannot infer one as it starts.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
