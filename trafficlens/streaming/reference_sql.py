@@ -5,7 +5,16 @@ chosen with a window, matching run round by round, and the daily counts taken in
 grouped pass. Tables are read by name: device_catalog, feed_3g, feed_4g.
 """
 
-from trafficlens.plans.reference_sql import CATALOG_CTES, FEATURE_LIST, MATCH_CTES, SPLIT_CTES, _SHAPE, nb_model_ctes
+from trafficlens.plans.reference_sql import (
+    CATALOG_CTES,
+    FEATURE_LIST,
+    MATCH_CTES,
+    SPLIT_CTES,
+    TOKEN_CTES,
+    _SHAPE,
+    nb_model_ctes,
+    nb_score_ctes,
+)
 
 # First delivery of every record, and the kept (valid, shaped) sessions.
 STREAM_SESSION_CTES = f"""
@@ -31,6 +40,14 @@ STREAM_MATCH_SESSIONS_SQL = STREAM_SETUP_CTES + (
 STREAM_NB_MODEL_SQL = STREAM_SETUP_CTES + "," + SPLIT_CTES + "," + nb_model_ctes() + """
 SELECT token, category, prob, prior, ln(1 - prob) AS log_absent FROM model"""
 
+# Rescoring: the fixed model is trained on the batch set-up's matched rows; the held-out
+# documents are the clean tokens of the stream's matched rows (first deliveries only).
+STREAM_SCORE_SUBSCRIBERS_SQL = f"""
+WITH model AS (SELECT * FROM ({TOKEN_CTES}, {nb_model_ctes()} SELECT * FROM model)),
+stok AS (SELECT * FROM ({STREAM_SETUP_CTES}, {SPLIT_CTES} SELECT imsi, token, split FROM ctok)),
+{nb_score_ctes("stok")}
+SELECT imsi, prediction, loglik FROM pred"""
+
 STREAM_DAILY_ACTIVITY_SQL = "WITH" + STREAM_SESSION_CTES + """,
 x AS (SELECT *, epoch_us(load_ts) - epoch_us(call_start_ts) <= CAST(72 AS BIGINT) * 3600 * 1000000 AS on_time FROM sess)
 SELECT product, call_start_dt, count(*) FILTER (WHERE on_time) AS sessions,
