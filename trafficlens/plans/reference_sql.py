@@ -265,6 +265,26 @@ grid AS (SELECT * FROM (VALUES ('3G'), ('4G')) p(product),
 SELECT g.product, g.tier, coalesce(c.rows, 0) AS rows, coalesce(c.sessions, 0) AS sessions
 FROM grid g LEFT JOIN c USING (product, tier)"""
 
+# Coverage per network and call date: each valid session in the tier of its longest
+# prefix found among the labelled TACs (the same per-IMEI outcome as the three rounds).
+MATCH_RATE_BY_CALL_DATE_SQL = "WITH" + CATALOG_CTES + """,
+v AS (SELECT '3G' AS product, call_start_dt, imei FROM feed_3g
+      WHERE imsi IS NOT NULL AND imsi <> '' AND imei IS NOT NULL AND imei <> ''
+      UNION ALL
+      SELECT '4G', call_start_dt, imei FROM feed_4g
+      WHERE imsi IS NOT NULL AND imsi <> '' AND imei IS NOT NULL AND imei <> ''),
+t AS (SELECT *, CASE WHEN substring(imei, 1, 8) IN (SELECT imeitac FROM cat) THEN '8C_MATCH'
+                     WHEN substring(imei, 1, 7) IN (SELECT imeitac FROM cat) THEN '7C_MATCH'
+                     WHEN substring(imei, 1, 6) IN (SELECT imeitac FROM cat) THEN '6C_MATCH' END AS tier
+      FROM v)
+SELECT product, call_start_dt, count(*) AS sessions,
+       count(*) FILTER (WHERE tier = '8C_MATCH') AS matched_8,
+       count(*) FILTER (WHERE tier = '7C_MATCH') AS matched_7,
+       count(*) FILTER (WHERE tier = '6C_MATCH') AS matched_6,
+       count(*) FILTER (WHERE tier IS NULL) AS unmatched,
+       (count(*) - count(*) FILTER (WHERE tier IS NULL)) / count(*) AS match_rate
+FROM t GROUP BY product, call_start_dt"""
+
 MATCHED_DEVICE_TIERS_SQL = SETUP_CTES + """,
 dev AS (SELECT DISTINCT imei, imeitac, imei_match FROM matched),
 ns AS (SELECT imei, count(*) AS sessions FROM sess GROUP BY imei),

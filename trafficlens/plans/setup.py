@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.text import is_present
 from trafficlens.operators.broadcast import broadcast_if_small
 from trafficlens.operators.matching import longest_prefix_join, match_tiers, prefix_join, prefix_unmatched
 from trafficlens.operators.ordering import number_rows
-from trafficlens.operators.prepare import labelled_catalog, sessions, with_label
+from trafficlens.operators.prepare import labelled_catalog, sessions, union_feeds, with_label
 from trafficlens.schema import FEATURES, LABEL, MATCHED_COLUMNS, PREFIX_LENGTHS, SESSION_COLUMNS, UNMATCHED_TIER, tier_tag
 from trafficlens.sources.store import TableStore
 from trafficlens.sources.tables import read_feeds, read_table
@@ -189,3 +190,25 @@ def number_sessions_by_imsi(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_job(spark, "numbered_sessions")
     return store.replace(numbered.select("recno", *MATCHED_COLUMNS), "imei_dataset_numbered",
                          bucket_by="imsi", buckets=MATCHED_BUCKETS)
+
+
+def match_rate_by_call_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog coverage per network and call date: valid sessions by winning prefix tier.
+
+    Each valid session (imsi and imei present) counts once, in the tier of its longest
+    IMEI prefix found among the labelled catalog's TACs, or as unmatched. ``match_rate`` is
+    the matched share. The tiers are found before any fan-out to catalog lines, and the
+    counts are one map-side combined aggregation over (product, call_start_dt).
+    """
+    catalog = read_table(spark, tables_dir, "device_catalog")
+    feeds = read_feeds(spark, tables_dir, ("imsi", "imei", "call_start_dt"))
+    valid = union_feeds(feeds, shape=False).filter(is_present("imsi") & is_present("imei"))
+    tiers = match_tiers(valid.select("product", "call_start_dt", "imei"), labelled_catalog(catalog))
+    tier = F.col("imei_match")
+    counts = tiers.groupBy("product", "call_start_dt").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(tier == F.lit(tier_tag(n))).alias(f"matched_{n}") for n in PREFIX_LENGTHS],
+        F.count_if(tier.isNull()).alias("unmatched"))
+    return counts.select(
+        "product", "call_start_dt", "sessions", *[f"matched_{n}" for n in PREFIX_LENGTHS], "unmatched",
+        ((F.col("sessions") - F.col("unmatched")) / F.col("sessions")).alias("match_rate"))
