@@ -14,7 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
@@ -29,8 +29,7 @@ from trafficlens.sources.tables import read_table
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-CACHED_CHUNKS = 1 << 18
-CACHED_LENGTH = 64
+CACHED = 1 << 18
 BATCH_TOKENS = 1 << 19
 
 
@@ -50,49 +49,61 @@ class WordBpe:
     def __init__(self, spec: str):
         data = json.loads(spec)
         model = data["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[a + b] for a, b in pairs]
         self.pieces = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.characters = byte_characters()
-        self.cached = lru_cache(maxsize=CACHED_CHUNKS)(self.encode_chunk)
+        self.inner = [self.ids[c] for c in byte_characters()]
+        self.last = [self.ids[c + model["end_of_word_suffix"]] for c in byte_characters()]
+        self.cached = lru_cache(maxsize=2 * CACHED)(self.encode_chunk)
+        self.cached_piece = lru_cache(maxsize=CACHED)(self.encode_piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply merges in rank order, the leftmost first among equal ranks."""
-        n = len(symbols)
+        """Apply merges in rank order, the leftmost first among equal ranks.
+
+        A queue entry is one number: the merge's rank above, the left symbol's place below.
+        """
+        n, rank_of, merged_id = len(symbols), self.ranks.get, self.merged
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merges = self.merges
-        queue = [(*found, i) for i in range(n - 1) if (found := merges.get((symbols[i], symbols[i + 1])))]
+        queue = [rank << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                 if (rank := rank_of(pair)) is not None]
         heapify(queue)
         while queue:
-            rank, merged, i = heappop(queue)
+            entry = heappop(queue)
+            i, rank = entry & 0xFFFFFFFF, entry >> 32
             j = after[i]
-            if j >= n or merges.get((symbols[i], symbols[j])) != (rank, merged):
+            if j >= n or rank_of((symbols[i], symbols[j])) != rank:
                 continue  # stale: a neighbour was merged since
-            symbols[i], symbols[j] = merged, -1
+            symbols[i], symbols[j] = merged, _ = merged_id[rank], -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((merged, symbols[k])):
-                    heappush(queue, (*found, i))
-            if (h := before[i]) >= 0 and (found := merges.get((symbols[h], merged))):
-                heappush(queue, (*found, h))
+                if (rank := rank_of((merged, symbols[k]))) is not None:
+                    heappush(queue, rank << 32 | i)
+            if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
+                heappush(queue, rank << 32 | h)
         return [s for s in symbols if s >= 0]
 
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
+        """Ids of one word, number or run of signs."""
+        *inner, last = piece.encode()
+        return tuple(self.merge([*map(self.inner.__getitem__, inner), self.last[last]]))
+
     def encode_chunk(self, chunk: str) -> tuple[tuple[int, ...], str]:
         """Ids of a run of normalised text without white space, and its decoded form."""
-        out: list[int] = []
-        for piece in self.pieces.findall(chunk):
-            symbols = [self.characters[b] for b in piece.encode()]
-            symbols[-1] += self.suffix
-            out += self.merge([self.ids[s] for s in symbols if s in self.ids])
-        return tuple(out), self.decode(out)
+        if chunk.isalpha() and chunk.isascii():
+            out = self.cached_piece(chunk)
+        else:
+            out = tuple(i for piece in self.pieces.findall(chunk) for i in self.cached_piece(piece))
+        return out, self.decode(out)
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The vocabulary's strings joined by spaces; word ends stay marked."""
+        return " ".join(map(self.strings.__getitem__, ids))
 
     def chunks(self, text: str) -> Iterator[tuple[tuple[int, ...], str]]:
         """Ids and decoded form of each part of a text between white space or special tokens."""
@@ -101,19 +112,13 @@ class WordBpe:
                 yield (self.special[part],), part
                 continue
             # Letters are lower-cased one by one, so a capital sigma never takes its final form.
-            part = unicodedata.normalize("NFC", part)
-            for chunk in SPACES.split(part) if any(c in part for c in SEPARATORS) else part.split():
-                chunk = chunk.replace("Σ", "σ").lower()
-                if chunk:
-                    yield self.cached(chunk) if len(chunk) <= CACHED_LENGTH else self.encode_chunk(chunk)
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            chunks = filter(None, SPACES.split(part)) if any(c in part for c in SEPARATORS) else part.split()
+            yield from map(self.cached, chunks)
 
     def encode(self, text: str) -> list[int]:
         return [i for ids, _ in self.chunks(text) for i in ids]
 
-    def decode(self, ids: list[int]) -> str:
-        """The vocabulary's strings joined by spaces; word ends stay marked."""
-        return " ".join(map(self.strings.__getitem__, ids))
-
 
 @lru_cache(maxsize=1)
 def codec(spec: str) -> WordBpe:

@@ -11,8 +11,9 @@ Fitting reads a bounded sample of labelled documents (``max_labelled``); scoring
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from math import exp, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -33,45 +34,67 @@ WORDS = bytes(10 if b in b".!?\n\r" else b + 32 if 65 <= b <= 90 else
 
 
 class Model(NamedTuple):
+    """Bias of every sentence, and weights of words and of word beginnings (marked with ``*``)."""
+
     bias: float
     weights: dict[bytes, float]
 
 
-def fit(texts: list[bytes], toxic: list[int], steps: int = 150, rate: float = 0.3, decay: float = 1e-3,
-        min_documents: int = 5, max_words: int = 50_000) -> Model:
-    """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
+@lru_cache(maxsize=1 << 17)
+def features(word: bytes) -> tuple[bytes, ...]:
+    """The word and its beginnings of 4 to 7 bytes, which stand for inflected and compound forms."""
+    return word, *[word[:k] + b"*" for k in range(4, min(8, len(word)))]
+
+
+def telling(texts: list[bytes], toxic: np.ndarray, significance: float = 4.0) -> dict[bytes, float]:
+    """Features that occur in toxic documents more, or less, than chance explains, with their log odds."""
+    seen, bad = Counter(), Counter()
+    for text, y in zip(texts, toxic):
+        found = set().union(*map(features, set(text.translate(WORDS).split())))
+        seen.update(found)
+        if y:
+            bad.update(found)
+    share = toxic.mean()
+    names = [f for f, n in seen.items() if n >= 4]
+    n, k = np.array([[seen[f], bad[f]] for f in names], np.float64).reshape(-1, 2).T
+    odds = np.log((k + 3 * share) / (n - k + 3 * (1 - share))) - np.log(share / (1 - share))
+    strong = np.abs(k - n * share) > significance * np.sqrt(n * share * (1 - share))
+    return {f: o for f, o, s in zip(names, odds, strong) if s}
+
+
+def fit(texts: list[bytes], toxic: list[int], steps: int = 150, rate: float = 0.1, penalty: float = 0.3) -> Model:
+    """Fit feature weights to document labels through the noisy-or of the sentences.
 
     With z the sentence scores, a document is clean with probability exp(-S), S = sum log(1 + e^z).
-    Words found in fewer than ``min_documents`` texts, and beyond the ``max_words`` commonest, weigh 0.
-    Without documents of both classes every score is the share of toxic ones, spread over no words.
+    Only telling features take part; their weights start at their log odds and follow the likelihood's
+    gradient by Adam steps under an L2 ``penalty``. Without documents of both classes no feature
+    weighs anything, and every text with words scores near 0, or near 1 if all labels are toxic.
     """
-    spread = Counter(w for text in texts for w in set(text.translate(WORDS).split()))
-    index = {w: i for i, (w, n) in enumerate(spread.most_common(max_words)) if n >= min_documents}
-    words, sentence_of, document_of = [], [], []
-    for d, text in enumerate(texts):
-        for sentence in text.translate(WORDS).split(b"\n"):
-            if found := {index.get(w, -1) for w in sentence.split()}:
-                found.discard(-1)
-                words.append(np.fromiter(found, np.int32, len(found)))
-                sentence_of.append(np.full(len(found), len(document_of), np.int32))
-                document_of.append(d)
     y = np.asarray(toxic, np.float64)
-    if not index or not 0 < y.sum() < len(y):
-        return Model(-20.0 if not len(y) or y.mean() < 0.5 else 5.0, {})
-    word, sentence, document = np.concatenate(words), np.concatenate(sentence_of), np.asarray(document_of)
-    theta, bias = np.zeros(len(index)), -6.0
-    squares, bias_squares = np.full(len(index), 1e-8), 1e-8
-    for _ in range(steps):
-        z = bias + np.bincount(sentence, theta[word], len(document))
-        clean = np.bincount(document, np.logaddexp(0, z), len(y))
-        pull = np.where(y > 0, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0)
-        slope = pull[document] / (1 + np.exp(-z)) / len(y)
-        gradient = np.bincount(word, slope[sentence], len(index)) + decay * theta / len(y)
-        squares += gradient ** 2
-        bias_squares += slope.sum() ** 2
-        theta -= rate * gradient / np.sqrt(squares)
-        bias -= rate * slope.sum() / np.sqrt(bias_squares)
-    return Model(float(bias), {w: float(theta[i]) for w, i in index.items() if abs(theta[i]) > 1e-3})
+    if not 0 < y.sum() < len(y):
+        return Model(5.0 if y.any() else -20.0, {})
+    start = telling(texts, y)
+    index = {f: i for i, f in enumerate(start)}
+    feature, sentence, document = [], [], []
+    for d, text in enumerate(texts):
+        for words in text.translate(WORDS).split(b"\n"):
+            if found := set(words.split()):
+                known = [index[f] for w in found for f in features(w) if f in index]
+                feature += known
+                sentence += [len(document)] * len(known)
+                document.append(d)
+    feature, sentence, document = (np.asarray(x, np.int64) for x in (feature, sentence, document))
+    theta = np.array([*start.values(), -6.0])
+    mean, square = np.zeros_like(theta), np.zeros_like(theta)
+    for step in range(1, steps + 1):
+        z = theta[-1] + np.bincount(sentence, theta[feature], len(document))
+        clean = np.clip(np.bincount(document, np.logaddexp(0, z), len(y)), 1e-9, 500)
+        slope = np.where(y > 0, -1 / np.expm1(clean), 1.0)[document] / (1 + np.exp(-z))
+        gradient = np.append(np.bincount(feature, slope[sentence], len(index)) + penalty * theta[:-1], slope.sum())
+        mean = 0.9 * mean + 0.1 * gradient
+        square = 0.99 * square + 0.01 * gradient ** 2
+        theta -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 0.1)
+    return Model(float(theta[-1]), dict(zip(index, theta.tolist())))
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,27 +129,32 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000) -> Mod
     return Model(row.bias, dict(zip(map(bytes, row.words), row.weights)))
 
 
-def sentence_scores(text: bytes, model: Model) -> Iterator[tuple[int, int, float]]:
+def sentence_scores(text: bytes, weight: Callable[[bytes], float], bias: float) -> Iterator[tuple[int, int, float]]:
     """Start, end and score of every sentence that has words; positions count bytes."""
-    start, weight = 0, model.weights.get
-    quiet = 1 / (1 + np.exp(-model.bias))
+    start = 0
     for sentence in text.translate(WORDS).split(b"\n"):
         if words := set(sentence.split()):
-            z = sum([weight(w, 0.0) for w in words])
-            yield start, start + len(sentence), 1 / (1 + np.exp(-model.bias - z)) if z else quiet
+            yield start, start + len(sentence), 1 / (1 + exp(min(700.0, -bias - sum(map(weight, words)))))
         start += len(sentence) + 1
 
 
+def word_weights(model: Model) -> Callable[[bytes], float]:
+    """A word's weight with those of its beginnings, remembered for frequent words."""
+    weights = model.weights
+    return lru_cache(maxsize=1 << 18)(lambda word: sum([weights[f] for f in features(word) if f in weights]))
+
+
 def noisy_or(scores: list[float]) -> float:
     """The chance that at least one sentence is toxic; 0 without sentences."""
-    return 1 - float(np.prod(1 - np.asarray(scores))) if scores else 0.0
+    return 1 - prod([1 - p for p in scores])
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: Model, threshold: float) -> Iterator[pa.RecordBatch]:
+    weight = word_weights(model)
     for rows in batches:
         scores, offending = [], []
         for text in text_bytes(rows.column(1)):
-            found = list(sentence_scores(text, model))
+            found = list(sentence_scores(text, weight, model.bias))
             scores.append(noisy_or([p for _, _, p in found]))
             offending.append([text[a:b].decode().strip() for a, b, p in found if p >= threshold])
         yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(scores, pa.float64()),
@@ -148,8 +176,9 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
 
 def _clean_batches(batches: Iterator[pa.RecordBatch], model: Model, threshold: float,
                    text: int) -> Iterator[pa.RecordBatch]:
+    weight = word_weights(model)
     for rows in batches:
-        yield rows.filter(pa.array([noisy_or([p for *_, p in sentence_scores(t, model)]) < threshold
+        yield rows.filter(pa.array([noisy_or([p for *_, p in sentence_scores(t, weight, model.bias)]) < threshold
                                     for t in text_bytes(rows.column(text))], pa.bool_()))
 
 
