@@ -117,8 +117,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                        .dropDuplicates(["vec_id"]), "vectors")
     groups = _blocks(rows, BLOCK * GROUP_BLOCKS, ("group", "ids", "vectors"))
     queries = _blocks(rows.where(is_query), QUERY_BLOCK, ("query_block", "query_ids", "queries"))
-    # The stated queries, in blocks, go to every group of candidate blocks.
-    pairs = groups.join(queries, "dim").select("query_ids", "queries", "ids", "vectors")
+    # The stated queries, in blocks, go to every group of candidate blocks, wherever it lies.
+    places = 2 * -(-rows.count() // (BLOCK * GROUP_BLOCKS)) + 1
+    groups = groups.withColumn("place", F.pmod(F.xxhash64("group"), F.lit(places)))
+    queries = queries.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1)))).withColumn(
+        "place", F.col("place").cast("long"))
+    pairs = groups.join(queries, ["dim", "place"]).select("query_ids", "queries", "ids", "vectors")
     best = pairs.mapInArrow(partial(_search_groups, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
