@@ -27,25 +27,32 @@ WINDOW = 20
 START = 10
 LAST_ID = (1 << 63) - 1  # stands for a missing id: such rows come after all others
 
+LOWEST = np.int64(-(1 << 63) + 1)  # below every hash, and so that its negative is a number too
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def runs(text: bytes, length: int) -> np.ndarray:
-    """The hash of every run of ``length`` words, in order of their starts."""
+def word_hashes(text: bytes) -> np.ndarray:
     words = text.split()
-    if len(words) < length:
-        return np.empty(0, np.uint64)
-    hashes, have = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), 1
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every run of ``length`` words, in order of their starts."""
+    if len(hashes) < length:
+        return np.empty(0, np.int64)
+    have = 1
     while have < length:
         step = min(have, length - have)  # the last step overlaps unless the length is a power of two
         hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(32))) * MULTIPLIER + hashes[step:]
         have += step
     hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
+    return np.maximum((hashes ^ (hashes >> np.uint64(32))).view(np.int64), LOWEST + 1)
 
 
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbouring hashes."""
+    if len(hashes) < width:
+        return np.empty(0, np.int64)
     have = 1
     while have < width:
         step = min(have, width - have)
@@ -54,10 +61,19 @@ def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def candidates(text: bytes, length: int, window: int, repeated: np.ndarray | None) -> np.ndarray:
-    """For every window the hash that stands for it at ``length``; 0 where it is no candidate."""
-    found = smallest(runs(text, length), window - length + 1)
-    return found if repeated is None else np.where(np.isin(found, repeated), found, 0)
+def candidates(hashes: np.ndarray, length: int, window: int, repeated: np.ndarray) -> np.ndarray:
+    """Whether each window is still a candidate: the run that stands for it is a repeated one."""
+    return np.isin(smallest(runs(hashes, length), window - length + 1), repeated)
+
+
+def standing(at: np.ndarray, width: int, alive: np.ndarray | None) -> np.ndarray:
+    """The runs, each at its place, that stand for some (candidate) window of ``width`` runs."""
+    found = smallest(at, width)
+    if alive is not None:
+        found = np.where(alive, found, LOWEST)
+    # A run stands for a window if the largest minimum among the windows around it is its own hash.
+    edge = np.full(width - 1, LOWEST)
+    return at[-smallest(-np.concatenate([edge, found, edge]), width) == at] if len(found) else found
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch], length: int, window: int,
@@ -71,20 +87,15 @@ def _run_batches(batches: Iterator[pa.RecordBatch], length: int, window: int,
     for rows in batches:
         hashes, owners = [], []
         for i, text in enumerate(text_bytes(rows.column(1))):
-            found = candidates(text, length, window, None)
-            if before is not None:
-                known = candidates(text, before, window, rows.column(2)[i].values.to_numpy())
-                found = found[known != 0]
-            if not len(found):
-                continue
-            distinct = np.unique(found)
-            at = runs(text, length)
-            values, times = np.unique(at[np.isin(at, distinct)], return_counts=True)
+            hashed = word_hashes(text)
+            alive = None if before is None else candidates(
+                hashed, before, window, rows.column(2)[i].values.to_numpy())
+            values, times = np.unique(standing(runs(hashed, length), window - length + 1, alive), return_counts=True)
             hashes += [values, values[times > 1]]  # twice if it repeats within the document
             owners.append(np.full(len(values) + int((times > 1).sum()), rows.column(0)[i].as_py(), np.int64))
-        if not hashes:
-            continue
         value, owner = np.concatenate(hashes), np.concatenate(owners)
+        if not len(value):
+            continue
         order = np.argsort(value, kind="stable")
         value, owner = value[order], owner[order]
         first = np.concatenate([[True], value[1:] != value[:-1]])
@@ -110,8 +121,9 @@ def _window_batches(batches: Iterator[pa.RecordBatch], before: int, window: int)
     for rows in batches:
         hashes, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for i, text in enumerate(text_bytes(rows.column(1))):
-            alive = candidates(text, before, window, rows.column(2)[i].values.to_numpy()) != 0
-            hashes.append(np.unique(runs(text, window)[alive]))
+            hashed = word_hashes(text)
+            alive = candidates(hashed, before, window, rows.column(2)[i].values.to_numpy())
+            hashes.append(np.unique(runs(hashed, window)[alive]))
             owners.append(np.full(len(hashes[-1]), rows.column(0)[i].as_py(), np.int64))
         value, owner = np.concatenate(hashes), np.concatenate(owners)
         order = np.lexsort((owner, value))
@@ -121,9 +133,9 @@ def _window_batches(batches: Iterator[pa.RecordBatch], before: int, window: int)
 
 
 def _kept_words(text: bytes, before: int, window: int, repeated: np.ndarray, firsts: np.ndarray) -> list[bytes]:
-    words = text.split()
-    alive = np.flatnonzero(candidates(text, before, window, repeated))
-    hashes = runs(text, window)[alive]
+    words, hashed = text.split(), word_hashes(text)
+    alive = np.flatnonzero(candidates(hashed, before, window, repeated))
+    hashes = runs(hashed, window)[alive]
     starts_here = np.zeros(len(hashes), bool)
     starts_here[np.unique(hashes, return_index=True)[1]] = True
     removed = alive[~(starts_here & np.isin(hashes, firsts))]
