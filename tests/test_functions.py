@@ -54,3 +54,17 @@ def test_resolve_label_examples(spark):
     df = spark.createDataFrame(rows, "m2m_or_human2 string, m2m_or_human1 string")
     got = [r[0] for r in df.select(resolve_label()).collect()]
     assert got == ["Human", "Human/M2M", "M2M", "Human", "", None, " M2M"]
+
+
+def test_a_number_before_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("123\n",), ("12",), (" 7 ",), ("1a",)], "imsi string")
+    assert [r[0] for r in df.select(numeric_remainder("imsi")).collect()] == [None, 2, 2, None]
+
+
+def test_session_builder_keeps_existing_settings(spark):
+    from trafficlens.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    assert build_session().conf.get("spark.sql.shuffle.partitions") == "13"
+    spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -56,9 +56,9 @@ def numeric_remainder(c, modulus: int = 5) -> Column:
     overflow; other moduli go through a 38-digit decimal.
     """
     text = F.trim(_col(c))
-    is_number = text.rlike("^[0-9]+$")
+    is_number = text.rlike(r"^[0-9]+\z")
     if 10 % modulus == 0:
-        remainder = F.pmod(F.substring(text, -1, 1).cast("int"), F.lit(modulus))
+        remainder = F.pmod(F.substring(text, -1, 1).try_cast("int"), F.lit(modulus))
     else:
         remainder = F.pmod(text.try_cast("decimal(38,0)"), F.lit(modulus)).cast("int")
     return F.when(is_number, remainder)

@@ -143,10 +143,10 @@ def feed_id_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
             F.count_if(imsi.isNull()).alias("imsi_null"),
             F.count_if(imsi == "").alias("imsi_empty"),
-            F.count_if((imsi != "") & ~imsi.rlike("^[0-9]+$")).alias("imsi_not_digits"),
+            F.count_if((imsi != "") & ~imsi.rlike(r"^[0-9]+\z")).alias("imsi_not_digits"),
             F.count_if(imei.isNull()).alias("imei_null"),
             F.count_if(imei == "").alias("imei_empty"),
-            F.count_if((imei != "") & ~imei.rlike("^[0-9]{15}$")).alias("imei_not_15"),
+            F.count_if((imei != "") & ~imei.rlike(r"^[0-9]{15}\z")).alias("imei_not_15"),
             F.count_if(~(is_present("imsi") & is_present("imei"))).alias("invalid"),
         ).select(F.lit(tag).alias("product"), "*"))
     return _union(parts)

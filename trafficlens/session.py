@@ -16,12 +16,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "trafficlens", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "trafficlens", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and UTC time."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with adaptive execution and UTC time.
+
+    The master and the number of shuffle partitions stay as the cluster or ``spark-submit`` set them
+    unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
