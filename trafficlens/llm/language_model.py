@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ END, RARE = 0, 1  # outputs that are no words; the commonest words follow
 COUNTED = 1 << 16  # words whose counts travel with the scoring tasks; the others are joined
 SAMPLE_WORDS = 1_000_000
 STREAMS, WINDOW = 64, 16
+TOGETHER = 16_384  # states whose outputs are scored at once
 
 Weights = dict[str, np.ndarray]
 
@@ -78,11 +80,23 @@ def by_class(target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(group[part[0]]), part) for part in np.split(order, cuts) if len(part))
 
 
+def chosen(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log softmax of each row at its column."""
+    top = x.max()
+    sums = np.exp(x - top) @ np.ones(x.shape[1], np.float32)
+    return x[np.arange(len(x)), column] - top - np.log(np.maximum(sums, np.float32(1e-37)))
+
+
 def log_probabilities(w: Weights, states: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural log probability of each target after its state."""
-    out = log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(target)), target // MEMBERS]
-    for c, at in by_class(target):
-        out[at] += log_softmax(states[at] @ w["member"][c] + w["member_bias"][c])[np.arange(len(at)), target[at] % MEMBERS]
+    order = np.argsort((target // MEMBERS).astype(np.int16), kind="stable")
+    states, (group, member) = states[order], np.divmod(target[order], MEMBERS)
+    found = chosen(states @ w["class"] + w["class_bias"], group)
+    for c, (a, b) in enumerate(pairwise(np.searchsorted(group, np.arange(CLASSES + 1)))):
+        if a < b:
+            found[a:b] += chosen(states[a:b] @ w["member"][c] + w["member_bias"][c], member[a:b])
+    out = np.empty_like(found)
+    out[order] = found
     return out
 
 
@@ -153,46 +167,54 @@ def document_scores(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
     lengths = np.array([len(documents[i]) for i in order])
     flat, starts = np.concatenate([documents[i] for i in order]), np.cumsum(lengths) - lengths
     total, h = np.zeros(len(order)), np.zeros((len(order), HIDDEN), np.float32)
+    numbers = np.arange(len(order))
     last = np.full(len(order), END)  # a document begins as if after the end of another
-    for start in range(0, int(lengths[0]), WINDOW):
-        states, targets, owners = [], [], []
-        for t in range(start, min(start + WINDOW, int(lengths[0]))):
-            n = int(np.searchsorted(-lengths, -t))  # documents longer than t
-            h = step(w, w["input"][last[:n]], h[:n])[0]
-            last = flat[starts[:n] + t]
-            states.append(h)
-            targets.append(last)
-            owners.append(np.arange(n))
-        scores = log_probabilities(w, np.concatenate(states), np.concatenate(targets))
-        total += np.bincount(np.concatenate(owners), scores, len(order))
+    states, targets, owners, waiting = [], [], [], 0
+    for t in range(int(lengths[0])):
+        n = int(np.searchsorted(-lengths, -t))  # documents longer than t
+        h = step(w, w["input"][last[:n]], h[:n])[0]
+        last = flat[starts[:n] + t]
+        states.append(h)
+        targets.append(last)
+        owners.append(numbers[:n])
+        waiting += n
+        if waiting >= TOGETHER or t == lengths[0] - 1:
+            scores = log_probabilities(w, np.concatenate(states), np.concatenate(targets))
+            total += np.bincount(np.concatenate(owners), scores, len(order))
+            states, targets, owners, waiting = [], [], [], 0
     out = np.empty(len(order))
     out[order] = total / np.log(10)
     return out
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], w: Weights, outputs: dict[bytes, int],
-                   counts: dict[bytes, float]) -> Iterator[pa.RecordBatch]:
-    """Scores of the model's outputs, sums of log10(count + 1), and the words whose counts are elsewhere."""
-    key = TaskContext.get().partitionId() << 33
+def _score_batches(batches: Iterator[pa.RecordBatch], w: Weights, ranks: dict[bytes, int], n_outputs: int,
+                   logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Scores of the model's outputs, sums of log10(count + 1), and the words whose counts are elsewhere.
+
+    ``ranks`` numbers the words by their counts, the first ``n_outputs`` being outputs of the model;
+    ``logs`` has each one's log10(count + 1), and a last 0 for all words without a rank.
+    """
+    key, unranked = TaskContext.get().partitionId() << 33, len(ranks)
     for whole in batches:
         for at in range(0, whole.num_rows, 4096):
             rows = whole.slice(at, 4096)
-            documents, known, logs, rare_logs, others = [], [], [], [], []
+            documents, known, all_logs, rare_logs, others = [], [], [], [], []
             for text in text_bytes(rows.column(1)):
                 words = text.lower().split()
-                documents.append(np.array([*[outputs.get(word, RARE) for word in words], END], np.int64))
-                found = [counts[word] for word in words if word in counts]
-                known.append(len(found))
-                logs.append(sum(found))
-                rare_logs.append(sum([counts[word] for word in words if word in counts and word not in outputs]))
-                others.append([word.decode() for word in words if word not in counts])
-            columns = {"key": key + np.arange(rows.num_rows), "doc_id": rows.column(0),
-                       "n_tokens": [len(d) for d in documents], "known": known, "logs": logs, "rare_logs": rare_logs,
-                       "n_rare": [int((d == RARE).sum()) for d in documents],
-                       "model": document_scores(w, documents), "others": pa.array(others, pa.list_(pa.string()))}
+                rank = np.fromiter(map(ranks.get, words, repeat(unranked)), np.int64, len(words))
+                rare, found = rank >= n_outputs, logs[rank]
+                documents.append(np.append(np.where(rare, RARE, rank + 2), END))
+                elsewhere = np.flatnonzero(rank == unranked).tolist()
+                known.append(len(words) - len(elsewhere))
+                all_logs.append(found.sum())
+                rare_logs.append(found[rare].sum())
+                others.append([words[i].decode() for i in elsewhere])
+            yield pa.RecordBatch.from_pydict({
+                "key": key + np.arange(rows.num_rows), "doc_id": rows.column(0), "n_tokens": [len(d) for d in documents],
+                "known": known, "logs": pa.array(all_logs, pa.float64()), "rare_logs": pa.array(rare_logs, pa.float64()),
+                "n_rare": [int((d == RARE).sum()) for d in documents], "model": document_scores(w, documents),
+                "others": pa.array(others, pa.list_(pa.string()))})
             key += rows.num_rows
-            yield pa.RecordBatch.from_pydict({k: pa.array(v, pa.float64()) if k in ("logs", "rare_logs") else v
-                                              for k, v in columns.items()})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -226,12 +248,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(docs.select("doc_id", "text").mapInArrow(
-        partial(_score_batches, w=w, outputs=outputs, counts={word: float(np.log10(n + 1)) for word, n in top}),
+        partial(_score_batches, w=w, ranks={word: i for i, (word, _) in enumerate(top)}, n_outputs=len(outputs),
+                logs=np.log10([*[n + 1.0 for _, n in top], 1.0])),
         f"key long, doc_id {kind}, n_tokens long, known long, logs double, rare_logs double, n_rare long, model double, "
         "others array<string>"), "scored")
-    others = (scored.select("key", F.explode("others").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("times"))
-              .join(counts, "word").groupBy("key").agg(F.sum("times").alias("more"),
-                                                       F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
+    # No word without a rank is common enough to make this join uneven.
+    others = (scored.select("key", F.explode("others").alias("word")).join(counts, "word")
+              .groupBy("key").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     more = F.coalesce("more_logs", F.lit(0.0))
     return scored.join(others, "key", "left").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens",
