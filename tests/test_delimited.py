@@ -28,3 +28,15 @@ def test_loaded_and_rejected_lines(spark):
     assert sorted(r.line_no for r in rejected.collect()) == [6, 7, 8, 9]
     # Reading fewer columns does not change which lines load.
     assert loaded.select("imeitac").count() == 5
+
+
+def test_lines_that_only_look_well_formed(spark):
+    """Made-up lines: stray quotes, very many quotes or separators, a missing line."""
+    rest = ";Maker;B3;Brand;K-1;OS;Y;N;;Phone;Human;M2M"
+    lines = [(1, HEADER), (2, '1;Tab 10" Pro' + rest), (3, "2;" + '"' * 100_000 + rest), (4, '"' * 99_999),
+             (5, ";" * 150_000), (6, None), (7, '3;"say ""hi"""' + rest), (8, "4;back\\slash" + rest)]
+    loaded, rejected = load_delimited_lines(spark.createDataFrame(lines, "line_no long, line string"))
+    got = {r.imeitac: r.marketingname for r in loaded.collect()}
+    assert got["1"] == 'Tab 10" Pro' and got["3"] == 'say "hi"' and got["4"] == "back\\slash"
+    assert set(got) == {"1", "2", "3", "4"}
+    assert sorted(r.line_no for r in rejected.collect()) == [4, 5, 6]

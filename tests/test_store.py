@@ -1,8 +1,9 @@
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
-from trafficlens.sources.store import TableStore
+from trafficlens.sources.store import TableStore, add_report, folder_key, work_dir
 
 
 def test_replace_is_idempotent_and_append_accumulates(spark):
@@ -14,12 +15,52 @@ def test_replace_is_idempotent_and_append_accumulates(spark):
     assert store.append(df, "r").count() == 10
 
 
-def test_partition_overwrite_keeps_other_partitions(spark):
+def test_append_and_replace_in_any_order(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "v int, d string")
-    store.replace_partitions(df, "p", ["d"])
-    got = store.replace_partitions(spark.createDataFrame([(3, "a")], "v int, d string"), "p", ["d"])
-    assert sorted((r.v, r.d) for r in got.collect()) == [(2, "b"), (3, "a")]
+    store.replace(spark.range(5), "t")
+    assert store.append(spark.range(3), "t").count() == 8
+    assert store.replace(spark.range(2), "t").count() == 2
+    store.replace(spark.range(5), "b", bucket_by="id", buckets=2)
+    assert store.append(spark.range(3), "b").count() == store.read_files("b").count() == 8
+
+
+def test_unfinished_version_is_not_read(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace(spark.range(5), "t")
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.root}/t/9")
+    assert store.read("t").count() == 5
+
+
+def test_replaced_parts_leave_the_others(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "v int, d string")
+    read = lambda df: sorted((r.v, r.d) for r in df.collect())
+    store.replace_parts(rows((1, "a"), (2, "b")), "p", "d")
+    assert read(store.replace_parts(rows((3, "a")), "p", "d", ["a"])) == [(2, "b"), (3, "a")]
+    assert read(store.replace_parts(rows(), "p", "d", ["a"])) == [(2, "b")]
+    assert read(store.replace_parts(rows((4, "c")), "p", "d")) == [(4, "c")]
+    assert read(store.replace_parts(rows(), "p", "d")) == []
+
+
+def test_published_table_has_the_newest_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for n in (5, 2):
+        store.replace(spark.range(n), "published_rows")
+        store.publish("published_rows")
+        assert spark.table("published_rows").count() == n
+
+
+def test_repeated_stage_reports_once(spark):
+    run = uuid.uuid4().hex
+    row = spark.createDataFrame([("{}",)], "json string")
+    for stage in ("one", "one", "two"):
+        reports = add_report(row, stage, run)
+    assert reports.where(F.col("run").startswith(run)).count() == 2
+
+
+def test_work_folder_stays_the_same(spark):
+    assert work_dir(spark) == work_dir(spark)
+    assert folder_key("s3a://bucket/tables/") == folder_key("s3a://bucket/tables")
 
 
 def test_bucketed_table_declares_its_layout(spark):

@@ -2,8 +2,8 @@
 
 Each stage stores its tables (every table replaced whole) before the next starts, and a
 finished stage is recorded in the run's stage log; a restarted run with the same run id
-skips recorded stages and reads their tables back. Report rows are appended by the stage
-that makes them, so a restart appends them once.
+skips recorded stages and reads their tables back. Report rows carry the name of
+their run and stage, so a repeated stage replaces its own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trafficlens.plans.score import RESULT_TABLE, run_scoring
 from trafficlens.plans.setup import run_setup
 from trafficlens.plans.train import run_training
-from trafficlens.sources.store import TableStore
+from trafficlens.sources.store import TableStore, folder_key
 
 STAGES = ("setup", "training", "scoring")
 
@@ -43,9 +43,10 @@ def nightly_run(spark: SparkSession, tables_dir: str, store: TableStore,
             if stage == "setup":
                 run_setup(spark, tables_dir, store)
             elif stage == "training":
-                run_training(spark, store.read_files("matched_sessions"), store)
+                run_training(spark, store.read_files("matched_sessions"), store, run=folder_key(store.root))
             else:
-                run_scoring(spark, store.read_files("matched_sessions"), store.read("nb_model"), store)
+                run_scoring(spark, store.read_files("matched_sessions"), store.read("nb_model"), store,
+                            run=folder_key(store.root))
             _mark(spark, store, stage)
         if stage == stop_after:
             return None

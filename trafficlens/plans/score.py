@@ -10,7 +10,7 @@ from trafficlens.operators.features import tokenize
 from trafficlens.operators.reports import table_descriptor
 from trafficlens.plans.train import test_rows
 from trafficlens.schema import LABEL
-from trafficlens.sources.store import TableStore
+from trafficlens.sources.store import TableStore, add_report
 
 RESULT_TABLE = "imei_predicted_category_nb1"
 
@@ -39,14 +39,16 @@ def score(matched: DataFrame, model: DataFrame, kind: str = "clean") -> tuple[Da
 
 
 def run_scoring(spark: SparkSession, matched: DataFrame, model: DataFrame, store: TableStore,
-                result_table: str = RESULT_TABLE, title: str = "Predicted Results") -> dict[str, DataFrame]:
+                result_table: str = RESULT_TABLE, title: str = "Predicted Results",
+                run: str | None = None) -> dict[str, DataFrame]:
     """Store test tokens, predictions and the result table, then register the result table."""
     rows = test_rows(matched)
     tokens = store.replace(test_tokens(rows), "test_tokens")
     predictions = store.replace(nb_predict(tokens, model), "nb_predictions")
     result = store.replace(attach_predictions(subscriber_devices(rows), predictions), result_table)
+    store.publish(result_table)
     descriptor = table_descriptor(spark, result_table, title)
-    store.append(descriptor, "reports")
+    add_report(descriptor, "scoring", run)
     return {"tokens": tokens, "predictions": predictions, "result": result, "descriptor": descriptor}
 
 
@@ -128,8 +130,9 @@ def publish_result_descriptor(spark: SparkSession, tables_dir: str, result_table
     store = TableStore.for_job(spark, "publish")
     matched = _matched(spark, tables_dir)
     store.replace(score(matched, _model(matched))[1], result_table)
+    store.publish(result_table)
     descriptor = table_descriptor(spark, result_table, title, where)
-    store.append(descriptor, "reports")
+    add_report(descriptor, "descriptor")
     return descriptor
 
 

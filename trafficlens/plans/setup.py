@@ -171,9 +171,11 @@ def subscriber_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def replace_matched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the matched sessions under one name, replacing any earlier copy atomically."""
+    """Store the matched sessions as the table ``matched_sessions``, replacing any earlier copy atomically."""
     store = TableStore.for_job(spark, "matched_table")
-    return store.replace(prepared(spark, tables_dir).matched, "imei_dataset_all2")
+    matched = store.replace(prepared(spark, tables_dir).matched, "matched_sessions")
+    store.publish("matched_sessions")
+    return matched
 
 
 def bucket_sessions_by_imsi(spark: SparkSession, tables_dir: str, buckets: int = MATCHED_BUCKETS) -> DataFrame:

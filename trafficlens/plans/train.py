@@ -18,7 +18,7 @@ from trafficlens.operators.repeat import repeat_rows
 from trafficlens.operators.reports import top_weight_rows, wordcloud_json, wordcloud_rows
 from trafficlens.operators.split import split_by_key
 from trafficlens.schema import LABEL
-from trafficlens.sources.store import TableStore, materialize
+from trafficlens.sources.store import TableStore, add_report, materialize
 
 DOC_KEYS = ("imsi", LABEL)
 
@@ -88,7 +88,7 @@ def top_rows(out: TrainOutputs, k: int = 20) -> DataFrame:
 
 
 def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alpha: float = 1.0,
-                 weights: bool = True) -> dict[str, DataFrame]:
+                 weights: bool = True, run: str | None = None) -> dict[str, DataFrame]:
     """Store the token counts and the model; with ``weights``, also the TF-IDF tables and
     the word-cloud report rows.
 
@@ -109,7 +109,7 @@ def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alp
                                                "train_tfidf_sessions")
     clouds = wordcloud_rows(spark, top_rows(out))
     stored["wordclouds"] = clouds
-    store.append(wordcloud_json(clouds), "reports")
+    add_report(wordcloud_json(clouds), "wordclouds", run)
     return stored
 
 
@@ -232,8 +232,7 @@ def train_tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_wordcloud_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two word-cloud rows, each also appended as JSON text to the report table."""
     clouds = wordcloud_rows(spark, top_rows(_trained(spark, tables_dir)))
-    store = TableStore.for_job(spark, "wordclouds")
-    store.append(wordcloud_json(clouds), "reports")
+    add_report(wordcloud_json(clouds), "wordclouds")
     return clouds
 
 

@@ -1,7 +1,7 @@
 """Parsing a ';'-delimited catalog delivery held as (line_no, line) rows.
 
-The delivery is split on separators outside double quotes, entirely with built-in
-expressions, so every line is parsed where it is stored and no row passes through Python.
+Spark's own CSV parser reads every line where it is stored. A double quote counts only at the
+start of a field; elsewhere it is text.
 A line loads when it has exactly the expected number of fields; every other line, blank
 ones included, is set aside with its line number. The header line is neither.
 """
@@ -15,21 +15,8 @@ from pyspark.sql import functions as F
 
 from trafficlens.schema import CATALOG_COLUMNS
 
-# A separator followed by an even number of quote characters lies outside quotes.
-_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def split_delimited(line, sep_pattern: str = _OUTSIDE_QUOTES):
-    """Array of raw fields of a line, its trailing carriage return removed."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.split(text, sep_pattern, -1)
-
-
-def _unquote(field):
-    quoted = field.rlike('^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value != F.lit(""), value)
+MOST_SEPARATORS = 100_000  # a line with more is set aside unread
+REJECTED = "_rejected"
 
 
 def load_delimited_lines(lines: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS,
@@ -42,12 +29,14 @@ def load_delimited_lines(lines: DataFrame, columns: Sequence[str] = CATALOG_COLU
     after the header, unchanged, with their line numbers. Which columns a caller reads
     later never changes which lines load, since the field count is part of the plan.
     """
-    body = lines.filter(F.col(line_no) > F.lit(header_lines))
-    parsed = body.select(F.col(line_no), F.col(line), split_delimited(F.col(line)).alias("_fields"))
-    ok = F.size("_fields") == F.lit(len(columns))
-    loaded = parsed.filter(ok).select(
-        *[_unquote(F.col("_fields")[i]).alias(name) for i, name in enumerate(columns)]
-    )
-    rejected = parsed.filter(~ok).select(F.col(line_no).cast("bigint").alias("line_no"),
-                                         F.col(line).alias("line"))
+    text = F.regexp_replace(F.col(line), "\r$", "")
+    separators = F.length(text) - F.length(F.replace(text, F.lit(";"), F.lit("")))
+    schema = ", ".join(f"`{name}` string" for name in (*columns, REJECTED))
+    fields = F.from_csv(text, schema, {"sep": ";", "escape": '"', "maxColumns": str(MOST_SEPARATORS + 1),
+                                       "columnNameOfCorruptRecord": REJECTED})
+    parsed = lines.filter(F.col(line_no) > F.lit(header_lines)).select(
+        F.col(line_no), F.col(line), F.when((text != "") & (separators <= MOST_SEPARATORS), fields).alias("_fields"))
+    ok = F.col("_fields").isNotNull() & F.col(f"_fields.{REJECTED}").isNull()
+    loaded = parsed.filter(ok).select(*[F.nullif(F.col("_fields")[name], F.lit("")).alias(name) for name in columns])
+    rejected = parsed.filter(~ok).select(F.col(line_no).cast("bigint").alias("line_no"), F.col(line).alias("line"))
     return loaded, rejected

@@ -1,84 +1,84 @@
 """Storing job outputs as Parquet tables under one shared folder.
 
-A replace writes a new version folder and then records it in an append-only commit log,
-so readers see either the old or the new version, never a half-written one, and a rerun
-or a retry after a failure leaves exactly one current copy. Old versions are left in place
-for readers that still hold them.
+Every replace writes a new version folder, and a table is its newest finished version: readers see
+the old or the new rows, never half of them, and a retry after a failure leaves one current copy.
+Appended rows join the current version. Older versions stay for readers that still hold them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+import re
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType(), False),
-    T.StructField("version", T.StringType(), False),
-    T.StructField("path", T.StringType(), False),
-    T.StructField("catalog_table", T.StringType(), True),
-])
+PART = "_part"  # names the folders of a table that is replaced part by part
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session's ``spark.checkpoint.dir``.
+    """The shared folder named by the session's ``spark.checkpoint.dir``, the same on every call.
 
-    When the setting is missing, the session's warehouse folder is used and registered as
-    the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    Without the setting, the folder given to ``setCheckpointDir`` is used, and on a local master the
+    session's warehouse folder. A cluster needs one of the first two.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        root = configured
-    else:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    # Spark appends a folder of its own to the one it was given.
+    return (configured or os.path.dirname(context.getCheckpointDir())).rstrip("/")
+
+
+def folder_key(path: str) -> str:
+    """A short name for an input folder; remote addresses do not depend on the current folder."""
+    whole = path.rstrip("/") if ":" in path else os.path.abspath(path)
+    return hashlib.sha1(whole.encode()).hexdigest()[:12]
 
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _catalog_name(name: str, version: str) -> str:
+    return re.sub(r"\W", "_", f"{name}_{version}")
+
+
 class TableStore:
-    """Named Parquet tables under ``root`` with atomic replace, append and partition overwrite."""
+    """Named Parquet tables under ``root`` with atomic replace, append and replacing of parts."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
-        """A store in the session's shared work folder, one per job."""
-        return cls(spark, f"{work_dir(spark)}/trafficlens/{job}")
-
-    # -- commit log -------------------------------------------------------------------
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _commit(self, name: str, version: str, path: str, catalog_table: str | None = None):
-        row = self.spark.createDataFrame([(name, version, path, catalog_table)], _COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self._log_path())
-
-    def _current(self, name: str):
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path())
-        except Exception:
-            return None
-        rows = (log.filter(F.col("name") == name).orderBy(F.col("version").desc())
-                .limit(1).collect())
-        return rows[0] if rows else None
+    def for_job(cls, spark: SparkSession, job: str, tables_dir: str | None = None) -> "TableStore":
+        """A store in the session's shared work folder, one per job and, if given, input folder."""
+        return cls(spark, "/".join([work_dir(spark), "trafficlens", job, *([folder_key(tables_dir)] if tables_dir else [])]))
+
+    def _found(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().toString() for status in found or [])
+
+    def path(self, name: str) -> str | None:
+        """The folder of the table's newest finished version."""
+        finished = self._found(f"{name}/*/_SUCCESS")
+        return os.path.dirname(finished[-1]) if finished else None
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self.path(name) is not None
+
+    def _bucketed(self, path: str) -> str | None:
+        """The catalog's name for a version with declared buckets, where the session knows it."""
+        table = _catalog_name(*path.split("/")[-2:])
+        return table if self.spark.catalog.tableExists(table) else None
 
     # -- writes -----------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None,
@@ -91,42 +91,55 @@ class TableStore:
         """
         version = _new_version()
         path = f"{self.root}/{name}/{version}"
-        catalog_table = None
         if bucket_by is not None:
             n = int(buckets or 64)
-            catalog_table = f"{name}_{version.replace('-', '_')}"
-            (df.hint("rebalance", n, bucket_by).write.mode("overwrite").option("path", path)
-             .bucketBy(n, bucket_by).sortBy(bucket_by).format("parquet").saveAsTable(catalog_table))
+            (df.hint("rebalance", n, bucket_by).write.option("path", path)
+             .bucketBy(n, bucket_by).sortBy(bucket_by).format("parquet").saveAsTable(_catalog_name(name, version)))
         else:
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        self._commit(name, version, path, catalog_table)
+            df.write.partitionBy(*partition_by or ()).parquet(path)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append rows to table ``name`` (one job commit), keeping earlier rows."""
-        path = f"{self.root}/{name}/append"
-        df.write.mode("append").parquet(path)
-        if self._current(name) is None:
-            self._commit(name, "append", path)
+        """Add rows to the current version of table ``name``, or start the table with them."""
+        path = self.path(name)
+        if path is None:
+            return self.replace(df, name)
+        if table := self._bucketed(path):
+            df.select(self.spark.table(table).columns).write.insertInto(table)
+        else:
+            df.write.mode("append").parquet(path)
         return self.read(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
-        """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-        path = f"{self.root}/{name}/partitioned"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-        if self._current(name) is None:
-            self._commit(name, "partitioned", path)
-        return self.read(name)
+    def replace_parts(self, df: DataFrame, name: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
+        """Replace the rows of table ``name`` whose ``column`` has one of ``values``; return the table.
 
-    # -- reads ------------------------------------------------------------------------
-    def path(self, name: str) -> str | None:
-        current = self._current(name)
-        return current["path"] if current else None
+        A value without new rows loses its old ones. Without ``values`` the whole table is replaced.
+        Rows of ``df`` must have a value, and one of ``values`` where those are given.
+        """
+        version = _new_version() + "".join(f"+{v}" for v in values or ())
+        df.withColumn(PART, F.col(column).cast("string")).write.partitionBy(PART).parquet(f"{self.root}/{name}/{version}")
+        return self.rows_of_parts(name, df.schema)
+
+    def rows_of_parts(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The current rows of a table replaced part by part; give its ``schema`` if it may have no rows."""
+        stored: dict[str, dict[str, str]] = {}
+        for path in self._found(f"{name}/*/{PART}=*"):
+            stored.setdefault(os.path.dirname(path), {})[path.rsplit("=", 1)[1]] = path
+        current: dict[str, str | None] = {}
+        for done in self._found(f"{name}/*/_SUCCESS"):  # oldest first
+            folder = os.path.dirname(done)
+            replaced = folder.split("/")[-1].split("+")[1:]
+            current = (current | dict.fromkeys(replaced) if replaced else {}) | stored.get(folder, {})
+        paths = [path for path in current.values() if path]
+        if not paths:
+            return self.spark.createDataFrame([], schema or StructType())
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
+    def publish(self, name: str) -> None:
+        """Let other jobs read the table's current version as ``spark.table(name)``."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{self.path(name)}`")
 
+    # -- reads ------------------------------------------------------------------------
     def read_files(self, name: str) -> DataFrame:
         """The stored rows read as plain files, without a declared bucket layout.
 
@@ -139,12 +152,19 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        current = self._current(name)
-        if current is None:
-            raise KeyError(f"table {name!r} has not been stored under {self.root}")
-        if current["catalog_table"] and self.spark.catalog.tableExists(current["catalog_table"]):
-            return self.spark.table(current["catalog_table"])
-        return self.spark.read.parquet(current["path"])
+        path = self.path(name)
+        table = path and self._bucketed(path)
+        return self.spark.table(table) if table else self.read_files(name)
+
+
+def add_report(rows: DataFrame, stage: str, run: str | None = None) -> DataFrame:
+    """Add a job's display rows (``json``) to the one report table of all jobs; return the table.
+
+    Give a ``run`` that can be restarted its name: a repeated stage then replaces its own rows.
+    """
+    key = f"{run or uuid.uuid4().hex}-{stage}"
+    reports = TableStore(rows.sparkSession, f"{work_dir(rows.sparkSession)}/trafficlens")
+    return reports.replace_parts(rows.withColumn("run", F.lit(key)), "reports", "run", [key])
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
