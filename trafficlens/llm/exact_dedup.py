@@ -25,6 +25,8 @@ ROCKSDB = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Each task closes its state when done; an open one holds several MB of local disk however few its rows.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
