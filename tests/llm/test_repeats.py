@@ -2,6 +2,7 @@
 import hashlib
 import random
 
+from trafficlens.llm import jaccard_join
 from trafficlens.llm.jaccard_join import near_duplicates, one_of_each
 from trafficlens.llm.substring_dedup import without_repeats
 
@@ -39,6 +40,23 @@ def test_components_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_copies_that_only_resemble_their_original(spark, monkeypatch):
+    """Made-up stars of near copies: each is linked to its original, hardly any to another copy."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 100)  # so that a star takes several blocks
+    draw, rows, want = random.Random(6), [], {}
+    for star in range(3):
+        words = [f"s{star}w{i}" for i in range(104)]
+        for i in range(300):
+            copy = list(words)
+            if i != 150:
+                a = draw.randrange(5, 50)
+                copy[a], copy[a + draw.randint(6, 45)] = f"x{i}", f"y{i}"
+            rows.append((len(rows), " ".join(copy), "x"))
+            want[len(want)] = 300 * star
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_repeated_passages_match_brute_force(spark):
     seen, want = set(), {}
     for i, text in texts():

@@ -6,6 +6,10 @@ elements in both, and its signature is the same. Very small sets enumerate subse
 signature equals that of a larger set without its extra elements. Candidates from shared signatures
 are checked exactly, by the size of the sets' intersection.
 
+First each set meets only one hub of every signature, which joins most groups cheaply. Sets that
+stay apart although they share some of their rarest elements are then compared in full, in blocks:
+linked sets always share one of those, so no link between two components is missed.
+
 Documents with equal sets are one node from the start, so copies are never paired with each other.
 """
 
@@ -29,6 +33,9 @@ from trafficlens.sources.tables import read_table
 SHINGLE = 5
 # Links need 100 * intersection >= PERCENT * union. The bounds below follow from it.
 PERCENT = 80
+BUCKETS = 1 << 20  # counters that tell rare elements from common ones
+BLOCK_SETS, BLOCK_ELEMENTS = 1000, 1 << 18  # about what one side of a block comparison holds
+COLUMNS = 4096  # of the matrix that bounds intersections
 SMALL = 8  # up to this size a set differs from a linked larger one only by what that one adds
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -150,23 +157,26 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             names=["signature", "node", "hub"])
 
 
+def linked(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets overlap enough."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+
 def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets overlap enough."""
     for rows in batches:
-        keep = []
-        for x, y in zip(rows.column("x"), rows.column("y")):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+        keep = [linked(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
+                for x, y in zip(rows.column("x"), rows.column("y"))]
         yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def candidate_pairs(docs: DataFrame) -> DataFrame:
     """Pairs of nodes (``a < b``) that share a signature, each node with one hub of the signature.
 
-    The hub is the smallest node for even signatures and the largest for odd ones. Linked sets share
-    many signatures (about a third of all), among them those that nobody else has, so connecting
-    each to its hubs connects all that are linked, while pairs stay in proportion to the documents.
+    The hub is the smallest node for even signatures and the largest for odd ones, so pairs stay in
+    proportion to the documents. Every node that has a link is in some pair, though not always with
+    the nodes it links to; :func:`missed_links` finds those.
     """
     rows = docs.select("text").mapInArrow(_signature_batches, "signature long, node long, hub long")
     same = Window.partitionBy("signature")
@@ -177,6 +187,95 @@ def candidate_pairs(docs: DataFrame) -> DataFrame:
                        .distinct(), "pairs")
 
 
+def _bucket(elements: np.ndarray) -> np.ndarray:
+    return (elements >> np.uint64(44)).astype(np.int64)
+
+
+def _bucket_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets have elements in each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for rows in batches:
+        for elements in rows.column("elements"):
+            counts[_bucket(np.frombuffer(elements.as_py(), np.uint64))] += 1
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest elements of each set, one more than a linked set can lack, without those nobody shares."""
+    for rows in batches:
+        found = []
+        for elements in rows.column("elements"):
+            x = np.frombuffer(elements.as_py(), np.uint64)
+            n = counts[_bucket(x)]
+            first = np.lexsort((x, n))[:len(x) * (100 - PERCENT) // 100 + 1]
+            found.append(x[first[n[first] > 1]])
+        at = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(found).view(np.int64)), *(rows.column(c).take(pa.array(at)) for c in ("node", "root"))],
+            names=["element", "node", "root"]) if found else pa.RecordBatch.from_pydict(
+                {"element": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
+
+
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links that join the components of two blocks' sets; sets of one component are not compared."""
+    sets = [np.frombuffer(e.as_py(), np.uint64) for e in rows["elements"]]
+    node, label, block = (rows[c].to_numpy().copy() for c in ("node", "root", "block"))
+    size = np.array([len(s) for s in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n[column] > 1
+    column = (np.cumsum(n > 1) - 1)[column[shared]] % COLUMNS
+    width = int(column.max(initial=0)) + 1
+    cells = np.bincount(np.repeat(np.arange(len(sets)), size)[shared] * width + column, minlength=len(sets) * width)
+    cells = cells.reshape(len(sets), width).astype(np.float32)
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    # Elements that share a column can only raise the product; the factor covers its rounding.
+    most = cells[left] @ cells[right].T * np.float32(1.001)
+    fits = (100 + PERCENT) * most >= PERCENT * (size[left][:, None] + size[right])
+    found = []
+    for i, near in zip(left, fits):
+        while len(at := np.flatnonzero(near & (label[right] != label[i]))):
+            j = right[at[0]]
+            near[at[0]] = False
+            if linked(sets[i], sets[j]):
+                found.append((node[i], node[j]))
+                label[label == label[j]] = label[i]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def missed_links(elements: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """Links (``a``, ``b``) that join all components of ``roots`` between which any link exists.
+
+    ``elements`` holds the sets by node. Of two linked sets, ordered alike by rarity, the rarest
+    elements of one include one of the other's. Sets that share such an element across components
+    form crowds, and each crowd is compared block by block. None if there is no crowd.
+    """
+    counts = np.zeros(BUCKETS, np.int64)
+    used = elements.select("elements").mapInArrow(_bucket_batches, "bucket long, n long").groupBy("bucket").agg(
+        F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts[used["bucket"].to_numpy()] = used["n"].to_numpy()
+    sets = elements.join(broadcast_if_small(roots), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), "elements")
+    rarest = materialize(sets.mapInArrow(partial(_rarest_batches, counts=counts), "element long, node long, root long"),
+                         "rarest")
+    shared = materialize(rarest.groupBy("element").agg(F.min("node").alias("hub"), F.min("root").alias("low"),
+                                                       F.max("root").alias("high"))
+                         .where("low < high").select("element", "hub"), "shared")
+    if shared.isEmpty():
+        return None
+    crowds = components(rarest.join(broadcast_if_small(shared), "element")
+                        .select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    crowds = crowds.select("node", F.col("root").alias("crowd"))
+    sizes = elements.select("node", "n_shingles").join(broadcast_if_small(crowds), "node").groupBy("crowd").agg(F.ceil(
+        F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_ELEMENTS)).alias("blocks"))
+    crowds = materialize(crowds.join(broadcast_if_small(materialize(sizes, "sizes")), "crowd"), "crowds")
+    blocks = (sets.join(broadcast_if_small(crowds), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return materialize(blocks.groupBy("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+                       .applyInArrow(_block_links, "a long, b long"), "missed")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` and the row's locator, one row per row of ``docs``.
 
@@ -201,8 +300,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     x = elements.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     y = elements.select(F.col("node").alias("b"), F.col("elements").alias("y"))
     links = materialize(pairs.join(x, "a").join(y, "b").mapInArrow(_linked_batches, "a long, b long"), "links")
+    roots = components(links)
+    if (missed := missed_links(elements, roots)) is not None:
+        roots = components(links.unionByName(missed))
 
-    sets = sets.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sets = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = materialize(sets.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest")),
                            "smallest")
     return sets.join(smallest, "root", "left").select(
