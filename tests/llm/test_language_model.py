@@ -60,5 +60,14 @@ def test_counts_base_scores_and_order_of_words(spark, monkeypatch):
     assert all(r.score < 0 for r in found)
 
 
+def test_all_training_documents_are_learned_from(spark, monkeypatch):
+    """Made-up texts in a fixed order of words, most of which lie beyond what the first network reads."""
+    monkeypatch.setattr(lm, "FIRST_WORDS", 500)
+    cycle = [f"w{i}" for i in range(12)]
+    docs = [(i, " ".join((cycle * 60)[i % 12:i % 12 + 600]), "x") for i in range(600)]
+    found = lm.score_documents(spark.createDataFrame(docs, SCHEMA).coalesce(2)).where("held_out").collect()
+    assert sum(r.score for r in found) > 0.5 * sum(r.base_score for r in found)
+
+
 def test_empty_table(spark):
     assert lm.score_documents(spark.createDataFrame([], SCHEMA)).collect() == []

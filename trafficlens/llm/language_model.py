@@ -3,15 +3,17 @@
 Words are counted over all training documents. The commonest words fill the output vocabulary in
 classes of equal size: the model first predicts a word's class and then the word within it, so no
 step scores the whole vocabulary. Any other word is a rare word, spelled out by its share of the
-corpus counts, which gives every possible text a probability. The network is trained by truncated
-backpropagation in numpy on a bounded sample (``SAMPLE_WORDS``). Scoring reads whole documents in
+corpus counts, which gives every possible text a probability. The network learns from every training
+document once, by truncated backpropagation in numpy: first a single network from a small share of
+them (``FIRST_WORDS``), then a copy of it in each partition from the others, and the copies' weights
+are averaged after each of a few rounds. Scoring reads whole documents in
 windows and carries each document's state from one window to the next.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -28,8 +30,12 @@ from trafficlens.sources.tables import read_table
 CLASSES, MEMBERS, HIDDEN = 64, 64, 16
 END, RARE = 0, 1  # outputs that are no words; the commonest words follow
 COUNTED = 1 << 16  # words whose counts travel with the scoring tasks; the others are joined
-SAMPLE_WORDS = 1_000_000
+FIRST_WORDS = 1_000_000  # learned by one network before its copies share the rest
+ROUNDS = 2
+CHUNK = 1 << 20  # outputs held at once while learning
 STREAMS, WINDOW = 64, 16
+COPY_WORDS = 250_000  # that a copy reads in a round at least, so that it learns enough to be averaged
+COPY_STREAMS = 256  # a copy takes larger steps through more text
 TOGETHER = 16_384  # states whose outputs are scored at once
 
 Weights = dict[str, np.ndarray]
@@ -100,65 +106,127 @@ def log_probabilities(w: Weights, states: np.ndarray, target: np.ndarray) -> np.
     return out
 
 
-def train(tokens: np.ndarray, shares: np.ndarray, rate: float = 0.01, seed: int = 0) -> Weights:
-    """Fit the network to a stream of outputs; its biases start at the corpus ``shares`` of all outputs."""
+def untrained(shares: np.ndarray, seed: int = 0) -> Weights:
+    """Small random weights; the biases start at the corpus ``shares`` of all outputs."""
     draw = np.random.default_rng(seed)
     shares = shares.reshape(CLASSES, MEMBERS)
     random = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
-    w = {"input": random(CLASSES * MEMBERS, 3 * HIDDEN), "gates": random(HIDDEN, 2 * HIDDEN),
-         "new": random(HIDDEN, HIDDEN), "class": random(HIDDEN, CLASSES), "member": random(CLASSES, HIDDEN, MEMBERS),
-         "class_bias": np.log(shares.sum(axis=1)).astype(np.float32), "member_bias": np.log(shares).astype(np.float32)}
-    length = len(tokens) // STREAMS
-    if length < 2:
-        return w
-    streams = tokens[:length * STREAMS].reshape(STREAMS, length).T
+    return {"input": random(CLASSES * MEMBERS, 3 * HIDDEN), "gates": random(HIDDEN, 2 * HIDDEN),
+            "new": random(HIDDEN, HIDDEN), "class": random(HIDDEN, CLASSES), "member": random(CLASSES, HIDDEN, MEMBERS),
+            "class_bias": np.log(shares.sum(axis=1)).astype(np.float32), "member_bias": np.log(shares).astype(np.float32)}
+
+
+def fit(w: Weights, chunks: Iterable[np.ndarray], most_streams: int = STREAMS, rate: float = 0.01) -> Weights:
+    """Go on training the weights, in place, with all outputs of the chunks."""
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    h = np.zeros((STREAMS, HIDDEN), np.float32)
-    for turn, start in enumerate(range(0, length - 1, WINDOW), 1):
-        inputs, targets = streams[start:start + WINDOW][:length - 1 - start], streams[start + 1:start + 1 + WINDOW]
-        tape, states = [], []
-        for token in inputs:
-            after, z, r, new = step(w, w["input"][token], h)
-            tape.append((token, h, z, r, new))
-            states.append(after)
-            h = after
-        g = {k: np.zeros_like(v) for k, v in w.items()}
-        flat, target = np.concatenate(states), targets.ravel()
-        slope = np.exp(log_softmax(flat @ w["class"] + w["class_bias"]))
-        slope[np.arange(len(target)), target // MEMBERS] -= 1
-        g["class"], g["class_bias"] = flat.T @ slope, slope.sum(axis=0)
-        pull = slope @ w["class"].T
-        for c, at in by_class(target):
-            slope = np.exp(log_softmax(flat[at] @ w["member"][c] + w["member_bias"][c]))
-            slope[np.arange(len(at)), target[at] % MEMBERS] -= 1
-            g["member"][c], g["member_bias"][c] = flat[at].T @ slope, slope.sum(axis=0)
-            pull[at] += slope @ w["member"][c].T
-        back = np.zeros_like(h)  # gradients stop at the window's start
-        for (token, before, z, r, new), own in zip(reversed(tape), reversed(np.split(pull, len(tape)))):
-            back = back + own
-            d_new = back * (1 - z) * (1 - new ** 2)
-            d_reset = d_new @ w["new"].T
-            d_gates = np.concatenate([back * (before - new) * z * (1 - z), d_reset * before * r * (1 - r)], axis=1)
-            g["gates"] += before.T @ d_gates
-            g["new"] += (r * before).T @ d_new
-            np.add.at(g["input"], token, np.concatenate([d_gates, d_new], axis=1))
-            back = back * z + d_reset * r + d_gates @ w["gates"].T
-        for k in w:
-            slope = g[k] / len(target)
-            mean[k] += 0.1 * (slope - mean[k])
-            square[k] += 0.01 * (slope ** 2 - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.99 ** turn)) + 1e-6)
+    turn = 0
+    for tokens in chunks:
+        n_streams = max(1, min(most_streams, len(tokens) // (4 * WINDOW)))
+        length = -(-len(tokens) // n_streams)
+        # The last stream is filled up from the start, so that no output is left out.
+        streams = np.resize(tokens, length * n_streams).reshape(n_streams, length).T
+        h = np.zeros((n_streams, HIDDEN), np.float32)
+        for start in range(0, length - 1, WINDOW):
+            turn += 1
+            inputs, targets = streams[start:start + WINDOW][:length - 1 - start], streams[start + 1:start + 1 + WINDOW]
+            tape, states = [], []
+            for token in inputs:
+                after, z, r, new = step(w, w["input"][token], h)
+                tape.append((token, h, z, r, new))
+                states.append(after)
+                h = after
+            g = {k: np.zeros_like(v) for k, v in w.items()}
+            flat, target = np.concatenate(states), targets.ravel()
+            slope = np.exp(log_softmax(flat @ w["class"] + w["class_bias"]))
+            slope[np.arange(len(target)), target // MEMBERS] -= 1
+            g["class"], g["class_bias"] = flat.T @ slope, slope.sum(axis=0)
+            pull = slope @ w["class"].T
+            for c, at in by_class(target):
+                slope = np.exp(log_softmax(flat[at] @ w["member"][c] + w["member_bias"][c]))
+                slope[np.arange(len(at)), target[at] % MEMBERS] -= 1
+                g["member"][c], g["member_bias"][c] = flat[at].T @ slope, slope.sum(axis=0)
+                pull[at] += slope @ w["member"][c].T
+            pulls = []
+            back = np.zeros_like(h)  # gradients stop at the window's start
+            for (token, before, z, r, new), own in zip(reversed(tape), reversed(np.split(pull, len(tape)))):
+                back = back + own
+                d_new = back * (1 - z) * (1 - new ** 2)
+                d_reset = d_new @ w["new"].T
+                d_gates = np.concatenate([back * (before - new) * z * (1 - z), d_reset * before * r * (1 - r)], axis=1)
+                g["gates"] += before.T @ d_gates
+                g["new"] += (r * before).T @ d_new
+                pulls.append(np.concatenate([d_gates, d_new], axis=1))
+                back = back * z + d_reset * r + d_gates @ w["gates"].T
+            read = inputs[::-1].ravel()
+            order = np.argsort(read, kind="stable")
+            starts = np.flatnonzero(np.diff(read[order], prepend=-1))
+            g["input"][read[order][starts]] = np.add.reduceat(np.concatenate(pulls)[order], starts)
+            for k in w:
+                slope = g[k] / len(target)
+                mean[k] += 0.1 * (slope - mean[k])
+                square[k] += 0.01 * (slope ** 2 - square[k])
+                w[k] -= rate * (mean[k] / (1 - 0.9 ** turn)) / (np.sqrt(square[k] / (1 - 0.99 ** turn)) + 1e-6)
     return w
 
 
-def _train_batches(batches: Iterator[pa.RecordBatch], outputs: dict[bytes, int], shares: np.ndarray) -> Iterator[pa.RecordBatch]:
-    tokens = []
+def train(tokens: np.ndarray, shares: np.ndarray) -> Weights:
+    """Fit a new network to a stream of outputs."""
+    return fit(untrained(shares), [tokens])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], outputs: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """The outputs of all texts, each text closed by an end, in pieces of about ``CHUNK``."""
+    waiting, n = [], 0
     for rows in batches:
         for text in text_bytes(rows.column(0)):
-            tokens += [outputs.get(word, RARE) for word in text.lower().split()] + [END]
-    weights = train(np.asarray(tokens[:2 * SAMPLE_WORDS], np.int64), shares)
-    yield pa.RecordBatch.from_pydict({"name": list(weights), "data": [v.tobytes() for v in weights.values()],
-                                      "shape": [list(v.shape) for v in weights.values()]})
+            words = text.lower().split()
+            waiting.append(np.fromiter(map(outputs.get, words, repeat(RARE)), np.int16, len(words)))
+            waiting.append(np.array([END], np.int16))
+            n += len(words) + 1
+            if n >= CHUNK:
+                yield np.concatenate(waiting)
+                waiting, n = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _train_batches(batches: Iterator[pa.RecordBatch], outputs: dict[bytes, int], w: Weights,
+                   most_streams: int) -> Iterator[pa.RecordBatch]:
+    """The weights after learning from a partition's texts, and from how many outputs; nothing without texts."""
+    learned = 0
+
+    def counted() -> Iterator[np.ndarray]:
+        nonlocal learned
+        for tokens in _chunks(batches, outputs):
+            learned += len(tokens)
+            yield tokens
+
+    w = fit({k: v.copy() for k, v in w.items()}, counted(), most_streams)
+    if learned:
+        yield pa.RecordBatch.from_pydict({"learned": [learned], "data": [np.concatenate([*map(np.ravel, w.values())]).tobytes()]})
+
+
+def _mean_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One copy in place of several: their mean, weighted by how much each learned from."""
+    learned, total = 0, np.float64(0)
+    for rows in batches:
+        for n, data in zip(rows.column("learned").to_pylist(), rows.column("data")):
+            learned += n
+            total = total + n * np.frombuffer(data.as_py(), np.float32).astype(np.float64)
+    if learned:
+        yield pa.RecordBatch.from_pydict({"learned": [learned], "data": [(total / learned).astype(np.float32).tobytes()]})
+
+
+def learned_from(texts: DataFrame, outputs: dict[bytes, int], w: Weights, most_streams: int) -> Weights:
+    """The mean of the weights after each partition of ``texts`` trained a copy."""
+    kind = "learned long, data binary"
+    copies = texts.mapInArrow(partial(_train_batches, outputs=outputs, w=w, most_streams=most_streams), kind)
+    means = copies.repartition(8).mapInArrow(_mean_batches, kind).toArrow()
+    for mean in _mean_batches(means.to_batches()):
+        data = np.frombuffer(mean.column("data")[0].as_py(), np.float32)
+        parts = np.split(data, np.cumsum([v.size for v in w.values()])[:-1])
+        return {k: part.reshape(v.shape) for (k, v), part in zip(w.items(), parts)}
+    return w
 
 
 def document_scores(w: Weights, documents: list[np.ndarray]) -> np.ndarray:
@@ -238,13 +306,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shares = np.ones(CLASSES * MEMBERS)
     shares[:len(outputs) + 2] += [ends, rare_words, *[n for _, n in top[:len(outputs)]]]
 
-    fraction = min(1.0, SAMPLE_WORDS / max(1, words))
-    sample = docs.where(~held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < fraction * (1 << 20)))
-    fitted = sample.select("text").repartition(1).mapInArrow(
-        partial(_train_batches, outputs=outputs, shares=shares / shares.sum()), "name string, data binary, shape array<long>")
-    w = {r.name: np.frombuffer(bytes(r.data), np.float32).reshape(r.shape) for r in fitted.collect()}
-    if not w:
-        w = train(np.empty(0, np.int64), shares / shares.sum())
+    w = untrained(shares / shares.sum())
+    spot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
+    first = min(1.0, FIRST_WORDS / max(1, words))
+    w = learned_from(docs.where(~held_out(F.col("doc_id")) & (spot < first)).select("text").repartition(1), outputs, w, STREAMS)
+    for i in range(ROUNDS if first < 1 else 0):
+        low, high = (first + (1 - first) * k / ROUNDS for k in (i, i + 1))
+        part = (spot >= low) & ((spot < high) if i < ROUNDS - 1 else F.lit(True))
+        texts = docs.where(~held_out(F.col("doc_id")) & part).select("text").coalesce(max(1, words // (ROUNDS * COPY_WORDS)))
+        w = learned_from(texts, outputs, w, COPY_STREAMS)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = materialize(docs.select("doc_id", "text").mapInArrow(
