@@ -25,6 +25,14 @@ def test_formats_survive_and_equal_values_stay_linked(spark):
     assert b == f"{new_day}, {new_card}" and c != f"on {new_day}"
 
 
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    for (text, n), (before, after) in zip(replaced(spark, [f"{card} 12/27", f"card {card} 123", f"12 {card}"]),
+                                          [("", " 12/27"), ("card ", " 123"), ("12 ", "")]):
+        new = text[len(before):len(text) - len(after)]
+        assert n == 1 and text == before + new + after and luhn(new) and new != card and len(new) == len(card)
+
+
 def test_addresses_phones_and_mail(spark):
     (text, n), = replaced(spark, ["10.20.30.40 +49 170 1234567 anna.b@example.org"])
     ip, phone, mail = re.fullmatch(r"(\S+) (\+.+) (\S+)", text).groups()

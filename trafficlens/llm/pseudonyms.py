@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trafficlens.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+CARD = r"(?<![\w.-])\d(?:(?:[ -](?!\d{1,3}\.\d))?\d){12,18}(?![\w-])"  # may take in a short number beside the card
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 PHONE = r"(?<![\w.])\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
@@ -79,12 +79,33 @@ def reformat(pattern: Column, digits: Column) -> Column:
     return F.aggregate(F.split(pattern, ""), F.struct(F.lit(0).alias("n"), F.lit("").alias("s")), place)["s"]
 
 
+def card_pseudonym(value: Column, key: str) -> Column:
+    """``value`` with the card number in it replaced: the longest run between separators with a right check digit."""
+    def run(groups: Column, i: Column, n: Column) -> Column:
+        part = lambda start, size: F.array_join(F.slice(groups, start, size), "")
+        text = part(i, n)
+        digits = F.regexp_replace(text, "[^0-9]", "")
+        return F.struct(F.length(digits).alias("length"), digits.alias("digits"), part(F.lit(1), i - 1).alias("before"),
+                        text.alias("text"), part(i + n, F.size(groups)).alias("after"))
+
+    def runs(groups: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.transform(
+            F.sequence(F.lit(1), F.size(groups) - i + 1), lambda n: run(groups, i, n))))
+
+    def replaced(r: Column) -> Column:
+        payload = permuted_digits(F.substring(r["digits"], F.lit(1), r["length"] - 1), key)
+        card = once(payload, lambda p: F.concat(
+            p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
+        return F.when(r.isNull(), value).otherwise(F.concat(r["before"], reformat(r["text"], card), r["after"]))
+
+    valid = F.filter(once(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), runs),
+                     lambda r: (r["length"] >= 13) & (luhn_sum(r["digits"]) % 10 == 0))
+    return once(F.array_max(valid), replaced)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of :data:`ANY`; the match itself if it fails its check."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    payload = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-    card = once(payload, lambda p: F.concat(
-        p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     pair = feistel(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536), key,
                    F.lit("address"))
@@ -102,7 +123,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(rf"^(?:{ADDRESS})$"), F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value))
             .when(value.rlike(rf"^(?:{DATE})$"), F.coalesce(date, value))
             .when(value.rlike(r"^[+(]"), reformat(value, permuted_digits(digits, key)))
-            .when(luhn_sum(digits) % 10 == 0, reformat(value, card)).otherwise(value))
+            .otherwise(card_pseudonym(value, key)))
 
 
 def without_personal_data(docs: DataFrame, key: str = "pseudonyms") -> DataFrame:
