@@ -31,3 +31,13 @@ def test_held_out_findings(spark):
     secrets = {(i, v) for i, _, v, y in unseen if y}
     assert len(hits & secrets) >= 0.95 * len(secrets) and len(hits - secrets) <= 2
     assert scan(table([]), model).collect() == []
+
+
+def test_every_way_to_write_a_secret_gives_a_candidate(spark):
+    long = "aB3" * 100
+    rows = [("password=Xk29vLq8Zt41", "Xk29vLq8Zt41", "password="), ("get /?token=ab12cd34ef56&x=1", "ab12cd34ef56", "get /?token="),
+            ("SERVICE_ACCESS_KEY=Qm7Rt5Yp9Lw2==", "Qm7Rt5Yp9Lw2==", "SERVICE_ACCESS_KEY="), (f"key: {long}", long, "key: "),
+            ('token="Qm7Rt5Yp9Lw2==" ', "Qm7Rt5Yp9Lw2==", 'token="'), ("secret = 'qWeRtZuIoPaSdF'", "qWeRtZuIoPaSdF", "secret = '")]
+    docs = spark.createDataFrame([(i, t, "web") for i, (t, _, _) in enumerate(rows)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.value, r.before) for r in candidates(docs).collect()}
+    assert found >= {(i, v, b) for i, (_, v, b) in enumerate(rows)}

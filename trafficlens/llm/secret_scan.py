@@ -1,6 +1,6 @@
 """Finding credentials in texts, with a random forest that removes false findings.
 
-Candidates are unbroken runs of letters, digits and key signs that are long enough and hold a digit.
+Candidates are unbroken runs of letters, digits and key signs that are long enough.
 The forest judges each by its length, its changes between kinds of characters, how much of it
 ordinary words cover, where it lies and the words before it. It is trained on findings that people,
 or a rule they trust, have labelled. Everything runs in DataFrame functions and Spark ML.
@@ -14,7 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![\w+/=-])(?=[A-Za-z+/_-]*+\d)[\w+/-]{12,128}+={0,2}(?![\w+/])"
+# A value may follow "=" directly; equals signs at its own end belong to it only if no other value follows.
+CANDIDATE = r"(?<![\w+/-])[\w+/-]{12,}+(?:={1,2}(?![\w+/=-]|[\"'][\w+/-]))?"
 BEFORE = 48  # characters before a candidate that count as its neighbourhood
 
 # Words of ordinary names and sentences; a candidate made of them is rarely a secret.
@@ -49,11 +50,13 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``path`` is the document's ``source`` where it has one. Null texts have no candidates.
     """
     path = F.col("source").cast("string") if "source" in docs.columns else F.lit("")
-    # Texts split at their candidates give what stands before each.
+    # Texts split at their candidates give what stands between them. A name can be a candidate too, so
+    # what stands before a value reaches back over the candidate before it.
+    before = F.concat(F.when(F.col("i") > 0, F.right(F.get("found", F.col("i") - 1), F.lit(BEFORE))).otherwise(""), "gap")
     gap = F.posexplode(F.slice(F.split("text", CANDIDATE, -1), F.lit(1), F.size("found")))
     return (docs.select("doc_id", path.alias("path"), "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
             .where("size(found) > 0").select("doc_id", "path", "found", gap.alias("i", "gap"))
-            .select("doc_id", "path", F.right("gap", F.lit(BEFORE)).alias("before"), F.get("found", "i").alias("value")))
+            .select("doc_id", "path", F.right(before, F.lit(BEFORE)).alias("before"), F.get("found", "i").alias("value")))
 
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 5, max_findings: int = 50_000) -> RandomForestClassificationModel:
