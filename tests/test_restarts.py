@@ -4,28 +4,43 @@ import uuid
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from trafficlens.plans.daily import nb_model_daily_update, prepare_by_call_date
+from trafficlens.plans import daily
+from trafficlens.plans.daily import nb_model_daily_update, prepare_by_call_date, score_by_call_date
 from trafficlens.plans.nightly import nightly_run
 from trafficlens.plans.score import RESULT_TABLE
 from trafficlens.sources.store import TableStore, folder_key, work_dir
 
 
 def test_single_days_leave_the_others(spark, small_dir):
-    whole = prepare_by_call_date(spark, small_dir)
-    assert_same = lambda again: assertDataFrameEqual(
-        again.groupBy("call_start_dt").agg(F.count("*"), F.sum(F.hash(*again.columns))),
-        whole.groupBy("call_start_dt").agg(F.count("*"), F.sum(F.hash(*whole.columns))))
-    day = str(whole.agg(F.min("call_start_dt")).head()[0])
+    # Compared as collected: replaced files are gone for whoever still reads them.
+    sums = lambda table: table.groupBy("call_start_dt").agg(F.count("*"), F.sum(F.hash(*table.columns))).orderBy("call_start_dt").collect()
+    whole = sums(prepare_by_call_date(spark, small_dir))
+    assert_same = lambda again: assertDataFrameEqual(sums(again), whole)
+    day = str(whole[0][0])
     assert_same(prepare_by_call_date(spark, small_dir, day))
     assert_same(prepare_by_call_date(spark, small_dir, "1999-01-01"))
 
 
 def test_repeated_day_keeps_the_model(spark, small_dir):
     state = uuid.uuid4().hex
-    first = nb_model_daily_update(spark, small_dir, "2026-10-02", state)
+    first = nb_model_daily_update(spark, small_dir, "2026-10-02", state).collect()
     assertDataFrameEqual(nb_model_daily_update(spark, small_dir, "2026-10-02", state), first, rtol=1e-9)
 
 
+def test_scoring_day_by_day_leaves_what_one_run_leaves(spark, small_dir, monkeypatch):
+    whole = score_by_call_date(spark, small_dir)
+    # A folder of its own, so that single days start without any stored model.
+    store = TableStore.for_job(spark, f"daily-test/{uuid.uuid4().hex}")
+    monkeypatch.setattr(daily.TableStore, "for_job", lambda *_: store)
+    days = ["2026-10-01", "2026-10-02", "2026-10-03"]
+    for day in days:
+        found = score_by_call_date(spark, small_dir, day)
+    first = whole.where(F.col("call_start_dt") <= days[-1]).collect()
+    assert first
+    assertDataFrameEqual(found, first, rtol=1e-9)
+    assertDataFrameEqual(score_by_call_date(spark, small_dir, days[1]), first, rtol=1e-9)
+
+
 def test_stopped_nightly_run_resumes_and_reports_once(spark, small_dir):
     store = TableStore.for_job(spark, f"nightly/{uuid.uuid4().hex}")
     assert nightly_run(spark, small_dir, store, stop_after="training") is None
@@ -36,6 +51,6 @@ def test_stopped_nightly_run_resumes_and_reports_once(spark, small_dir):
     unmarked = TableStore(spark, store.root)
     unmarked.replace(spark.createDataFrame([("setup",), ("training",)], "stage string"), "_stages")
     nightly_run(spark, small_dir, unmarked)
-    reports = TableStore(spark, f"{work_dir(spark)}/trafficlens").rows_of_parts("reports")
+    reports = TableStore(spark, f"{work_dir(spark)}/trafficlens").read_partitions("reports")
     runs = reports.where(F.col("run").startswith(folder_key(store.root))).groupBy("run").count()
     assert {r["run"].split("-")[1]: r["count"] for r in runs.collect()} == {"wordclouds": 2, "scoring": 1}

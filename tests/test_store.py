@@ -31,15 +31,24 @@ def test_unfinished_version_is_not_read(spark):
     assert store.read("t").count() == 5
 
 
-def test_replaced_parts_leave_the_others(spark):
+def test_replaced_partitions_leave_the_others(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "v int, d string")
     read = lambda df: sorted((r.v, r.d) for r in df.collect())
-    store.replace_parts(rows((1, "a"), (2, "b")), "p", "d")
-    assert read(store.replace_parts(rows((3, "a")), "p", "d", ["a"])) == [(2, "b"), (3, "a")]
-    assert read(store.replace_parts(rows(), "p", "d", ["a"])) == [(2, "b")]
-    assert read(store.replace_parts(rows((4, "c")), "p", "d")) == [(4, "c")]
-    assert read(store.replace_parts(rows(), "p", "d")) == []
+    store.replace_partitions(rows((1, "a"), (2, "b")), "p", "d")
+    assert read(store.replace_partitions(rows((3, "a")), "p", "d", ["a"])) == [(2, "b"), (3, "a")]
+    assert read(store.replace_partitions(rows(), "p", "d", ["a"])) == [(2, "b")]
+    assert read(store.replace_partitions(rows((4, "c")), "p", "d")) == [(4, "c")]
+    assert read(store.replace_partitions(rows(), "p", "d")) == []
+
+
+def test_a_month_of_dates_is_replaced_at_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    days = [f"2026-10-{d:02d}" for d in range(1, 32)]
+    rows = lambda v: spark.createDataFrame([(v, d) for d in days], "v int, d string").select("v", F.col("d").cast("date"))
+    for v in (1, 2):
+        found = store.replace_partitions(rows(v), "m", "d", days)
+    assert sorted((r.v, str(r.d)) for r in found.collect()) == [(2, d) for d in days]
 
 
 def test_published_table_has_the_newest_rows(spark):

@@ -16,6 +16,7 @@ ignored, and a document of only unseen tokens scores ``base(c)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,73 @@ def presence_counts(presence: DataFrame, doc: str = "imsi", token: str = "token"
                       F.col("doc_count").cast("bigint"), F.col("class_docs").cast("bigint"))
 
 
+def counts_without_fold(presence: DataFrame, fold: str, folds: int, doc: str = "imsi", token: str = "token",
+                        category: str = "m2m_or_human") -> DataFrame:
+    """``(fold, token, category, doc_count, class_docs)`` for models that each leave one fold out.
+
+    ``presence`` has distinct ``(doc, category, token)`` rows with the number of their document's
+    fold. Every fold's counts are those of all documents less its own, so one pass over the rows
+    counts all models and no row is copied.
+    """
+    def outside(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.array(*[F.count_if(F.col(fold) != i) for i in range(folds)]).alias("_n"))
+        return counted.select(*keys, F.posexplode("_n").alias(fold, name)).where(F.col(name) > 0)
+
+    per_class = outside(presence.select(fold, doc, category).distinct(), [category], "class_docs")
+    return outside(presence, [token, category], "doc_count").join(per_class, [fold, category]).select(
+        fold, F.col(token).alias("token"), F.col(category).alias("category"), "doc_count", "class_docs")
+
+
+@dataclass(frozen=True)
+class Variant:
+    """A model to compare with others trained on the same tokens."""
+
+    name: str
+    alpha: float = 1.0
+    left_out: str | None = None  # the feature whose tokens neither train nor score
+
+
+def predict_variants(presence: DataFrame, doc_tokens: DataFrame, variants: Sequence[Variant], doc: str = "imsi",
+                     token: str = "token", category: str = "m2m_or_human") -> DataFrame:
+    """``(variant, doc, prediction, loglik)``: each document's best class under each model.
+
+    ``presence`` has the distinct ``(doc, category, token)`` rows to train on. The tokens are counted,
+    joined to the documents and shuffled once; every variant is one more sum beside the others.
+    """
+    feature = F.substring_index(token, "-", 1)
+
+    def uses(v: Variant) -> Column:
+        return F.lit(True) if v.left_out is None else feature != v.left_out
+
+    ids = range(len(variants))
+    # A document that has tokens of the left-out feature alone does not exist for that variant.
+    documents = presence.groupBy(doc, category).agg(*[F.max(uses(v)).alias(f"_d{i}") for i, v in enumerate(variants)])
+    classes = documents.groupBy(category).agg(F.array(*[F.count_if(f"_d{i}") for i in ids]).alias("_docs"))
+    entries = classes.select(F.collect_list(F.struct(category, "_docs"))).scalar()
+    totals = classes.select(F.array(*[F.sum(F.col("_docs")[i]) for i in ids])).scalar()
+
+    seen = presence.groupBy(token, category).agg(F.count("*").alias("_n"))
+    grid = seen.select(token).distinct().select(token, F.explode(entries).alias("_c")).select(token, "_c.*")
+    grid = grid.join(seen, [token, category], "left")
+    n, weights = F.coalesce("_n", F.lit(0)), []
+    for i, v in enumerate(variants):
+        p = (n + F.lit(v.alpha)) / (F.col("_docs")[i] + F.lit(2 * v.alpha))
+        weights += [F.when(uses(v), F.log(p) - F.log1p(-p)).otherwise(0.0).alias(f"_w{i}"),
+                    F.when(uses(v), F.log1p(-p)).otherwise(0.0).alias(f"_a{i}")]
+    model = grid.select(token, category, "_docs", *weights)
+
+    base = model.groupBy(category).agg(F.array(*[F.log(F.first("_docs")[i]) + F.sum(f"_a{i}") for i in ids]).alias("_base"))
+    bases = base.select(F.collect_list(F.struct(category, "_base"))).scalar()
+    present = doc_tokens.select(doc, token).distinct()
+    sums = present.join(model, token).groupBy(doc, category).agg(F.array(*[F.sum(f"_w{i}") for i in ids]).alias("_sum"))
+    scored = present.select(doc).distinct().select(doc, F.explode(bases).alias("_b")).select(doc, "_b.*").join(sums, [doc, category], "left")
+    scores = F.array(*[F.struct(F.lit(v.name).alias("variant"), (
+        F.col("_base")[i] - F.log(totals[i]) + F.coalesce(F.col("_sum")[i], F.lit(0.0))).alias("loglik")) for i, v in enumerate(variants)])
+    best = scored.select(doc, category, F.explode(scores).alias("_s")).select(doc, category, "_s.*").where("loglik IS NOT NULL").groupBy(
+        "variant", doc).agg(F.min(F.struct((-F.round("loglik", SCORE_DIGITS)).alias("order"), F.col(category), F.col("loglik"))).alias("_b"))
+    return best.select("variant", doc, F.col(f"_b.{category}").alias("prediction"), "_b.loglik")
+
+
 def _per_group(df: DataFrame, by: list[str], entries: Column, name: str) -> DataFrame:
     """One row per group holding a small array (one entry per class)."""
     return df.groupBy(*by).agg(entries.alias(name))
@@ -122,3 +190,21 @@ def nb_predict(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", token
     scores = nb_class_scores(doc_tokens, model, doc, token, by)
     return scores.filter(F.col("rank") <= top_k).select(
         *by, doc, F.col("category").alias("prediction"), "loglik")
+
+
+def contributions(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", token: str = "token") -> DataFrame:
+    """``(doc, prediction, runner_up, token, contribution)`` for each known token of each document.
+
+    The contribution is how much the token's presence, instead of its absence, raises the best
+    class's score over the second best's. With the base scores of both they add up to the
+    difference of their scores. A model of one class gives no rows.
+    """
+    scores = nb_class_scores(doc_tokens, model, doc, token)
+    best = scores.groupBy(doc).agg(F.max(F.when(F.col("rank") == 1, F.col("category"))).alias("prediction"),
+                                   F.max(F.when(F.col("rank") == 2, F.col("category"))).alias("runner_up"))
+    weight = F.log("prob") - F.col("log_absent")
+    weights = model.groupBy("token").agg(F.map_from_entries(F.collect_list(F.struct("category", weight))).alias("_w"))
+    present = doc_tokens.select(doc, F.col(token).alias("token")).distinct()
+    return present.join(weights, "token").join(best.where("runner_up IS NOT NULL"), doc).select(
+        doc, "prediction", "runner_up", "token",
+        F.round(F.col("_w")[F.col("prediction")] - F.col("_w")[F.col("runner_up")], SCORE_DIGITS).alias("contribution"))

@@ -66,12 +66,14 @@ def _winning_tac(facts: DataFrame, catalog: DataFrame, key: str, catalog_key: st
 
 def longest_prefix_join(facts: DataFrame, catalog: DataFrame, key: str = "imei",
                         catalog_key: str = "imeitac", lengths: Sequence[int] = PREFIX_LENGTHS,
-                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                        keep_unmatched: bool = False) -> DataFrame:
     """Join each fact to the catalog lines of its longest matching prefix.
 
     For a fact, the first length in ``lengths`` whose prefix equals some TAC wins; the
     fact then pairs with every line of that TAC and gets ``imei_match`` = '<n>C_MATCH'.
-    Facts with no match yield nothing. An unlabelled longer TAC never blocks a shorter
+    Facts with no match yield nothing, or with ``keep_unmatched`` one row whose catalog
+    columns and ``imei_match`` are NULL, so one pass gives both outcomes. An unlabelled longer TAC never blocks a shorter
     labelled one, because only the given (labelled) catalog is consulted.
     """
     # One size check covers both sides: there are never more distinct TACs than lines.
@@ -80,7 +82,8 @@ def longest_prefix_join(facts: DataFrame, catalog: DataFrame, key: str = "imei",
     # Fresh aliases keep the catalog's columns distinct from the keys derived from it.
     lines = catalog.select(*[F.col(c).alias(c) for c in catalog.columns])
     lines = F.broadcast(lines) if small else lines
-    joined = tagged.filter(F.col("_tac").isNotNull()).join(lines, F.col("_tac") == F.col(catalog_key), "inner")
+    found = tagged if keep_unmatched else tagged.filter(F.col("_tac").isNotNull())
+    joined = found.join(lines, F.col("_tac") == F.col(catalog_key), "left" if keep_unmatched else "inner")
     return joined.select(*facts.columns, *catalog.columns, F.col("_tier").alias("imei_match"))
 
 

@@ -35,8 +35,8 @@ def with_prefixes(df: DataFrame, key: str = "imei", lengths: Sequence[int] = PRE
 
 
 def shape_feed(feed: DataFrame, product: str, features: Sequence[str] = FEATURES,
-               width: int = 20) -> DataFrame:
-    """Valid rows of one feed as the 14 session columns, tagged with the network.
+               width: int = 20, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid rows of one feed as the 14 session columns, tagged with the network, and the columns in ``keep``.
 
     Valid means imsi and imei are both neither NULL nor ''. Features become fixed-width
     text; the IMEI prefixes are derived once here and reused by every matching tier.
@@ -48,19 +48,20 @@ def shape_feed(feed: DataFrame, product: str, features: Sequence[str] = FEATURES
         *[key_prefix("imei", n).alias(f"imei_{n}") for n in PREFIX_LENGTHS],
         *[fixed_width(c, width).alias(c) for c in features],
         F.lit(product).alias("product"),
+        *keep,
     )
 
 
-def union_feeds(feeds: Mapping[str, DataFrame], shape=True) -> DataFrame:
+def union_feeds(feeds: Mapping[str, DataFrame], shape=True, keep: Sequence[str] = ()) -> DataFrame:
     """Stack the feeds, keeping duplicates; shaped into session columns unless ``shape`` is False."""
-    parts = [shape_feed(df, tag) if shape else df.withColumn("product", F.lit(tag))
+    parts = [shape_feed(df, tag, keep=keep) if shape else df.withColumn("product", F.lit(tag))
              for tag, df in feeds.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def sessions(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Valid, shaped sessions of all feeds (the 14 session columns)."""
-    return union_feeds(feeds).select(*SESSION_COLUMNS)
+def sessions(feeds: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Valid, shaped sessions of all feeds (the 14 session columns, and those in ``keep``)."""
+    return union_feeds(feeds, keep=keep).select(*SESSION_COLUMNS, *keep)
 
 
 def on_date(df: DataFrame, day, column: str = "call_start_dt") -> DataFrame:

@@ -9,7 +9,7 @@ from trafficlens.functions.labels import resolve_label
 from trafficlens.functions.text import is_present
 from trafficlens.operators.prepare import labelled_catalog
 from trafficlens.schema import CATALOG_COLUMNS, FALLBACK_LABEL, LABEL, PREFERRED_LABEL
-from trafficlens.sources.delimited import load_delimited_lines
+from trafficlens.sources.delimited import load_delimited, load_delimited_lines
 from trafficlens.sources.store import TableStore
 from trafficlens.sources.tables import read_table
 
@@ -25,14 +25,14 @@ def filter_labelled_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_catalog(read_table(spark, tables_dir, "device_catalog")).select("imeitac", LABEL)
 
 
-def parsed_delivery(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(loaded, rejected)`` lines of the catalog delivery."""
-    return load_delimited_lines(read_table(spark, tables_dir, "catalog_file"))
+def parsed_delivery(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(loaded, rejected)`` lines of the delivery file at ``path``, or of the table of delivered lines."""
+    return load_delimited(spark, path) if path else load_delimited_lines(read_table(spark, tables_dir, "catalog_file"))
 
 
-def load_catalog_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_catalog_file(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Load the delivery: store its loaded lines and, apart, its rejected lines."""
-    loaded, rejected = parsed_delivery(spark, tables_dir)
+    loaded, rejected = parsed_delivery(spark, tables_dir, path)
     store = TableStore.for_job(spark, "catalog_delivery")
     store.replace(rejected, "delivery_rejects")
     return store.replace(loaded, "delivery_staged")

@@ -1,9 +1,9 @@
-"""Evaluating the naive Bayes classifier: confusion matrix, class metrics, folds, smoothing.
+"""Evaluating the naive Bayes classifier: confusion matrix, class metrics, folds, smoothing, features.
 
-Cross-validation and the smoothing sweep train every model in one plan: the distinct
-(subscriber, label, token) presence rows are computed once, each is assigned to the
-models it trains (four folds, or every smoothing constant), and the models are grouped
-by that key. No Python loop launches one job per model.
+Jobs that compare models train all of them in one plan over the distinct (subscriber, label,
+token) rows. A fold's model counts all documents less the fold's own; models that differ in
+smoothing or in a feature left out are further sums over the same join. No row is copied per
+model, and no Python loop launches one job per model.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import numeric_remainder
-from trafficlens.operators.bayes import nb_counts, nb_predict, nb_train
+from trafficlens.operators.bayes import Variant, counts_without_fold, nb_predict, nb_train, predict_variants
 from trafficlens.operators.features import tokenize
 from trafficlens.plans.score import score
-from trafficlens.plans.train import test_rows, train, training_rows
-from trafficlens.schema import LABEL
+from trafficlens.plans.setup import matched_sessions
+from trafficlens.plans.train import stored_model, test_rows, training_presence
+from trafficlens.schema import FEATURES, LABEL
+from trafficlens.sources.store import materialize
 
 DEFAULT_ALPHAS = (0.1, 0.5, 1.0, 2.0, 5.0)
 
@@ -57,56 +59,59 @@ def _accuracy(result: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_distinct("imsi").alias("subscribers"))
 
 
+def _per_model(result: DataFrame, models: DataFrame, name: str, counts: Sequence[str]) -> DataFrame:
+    """Counts and accuracy of each model in ``models``, also of those without a result row."""
+    out = models.join(_accuracy(result, [name]), name, "left")
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]
+    return out.select(name, *filled, F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"))
+
+
+def out_of_fold_predictions(matched: DataFrame, folds: int = 5, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """``(rows, predictions)``: matched rows with their subscriber's ``fold``, and a prediction for
+    each subscriber by the model that learned from the other folds only."""
+    rows = matched.withColumn("fold", numeric_remainder("imsi", folds)).filter(F.col("fold").isNotNull())
+    presence = materialize(tokenize(rows, ["imsi", LABEL, "fold"]).distinct(), "presence")
+    model = nb_train(counts_without_fold(presence, "fold", folds), alpha, by=["fold"])
+    return rows, nb_predict(presence.select("fold", "imsi", "token"), model, by=["fold"])
+
+
 def cross_validation(matched: DataFrame, folds: int = 5, alpha: float = 1.0) -> DataFrame:
     """``(fold, subscribers, rows, correct, accuracy)``: fold f holds out remainder f."""
-    rows = matched.withColumn("_rem", numeric_remainder("imsi", folds)).filter(F.col("_rem").isNotNull())
-    presence = tokenize(rows, ["imsi", LABEL, "_rem"]).select("_rem", "imsi", LABEL, "token").distinct()
-    # Each presence row trains the models of every other fold.
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("_rem"))
-    training = presence.select(F.explode(others).alias("fold"), "imsi", LABEL, "token")
-    model = nb_train(nb_counts(training, by=["fold"]), alpha, by=["fold"])
-    held_out = presence.select(F.col("_rem").alias("fold"), "imsi", "token")
-    predictions = nb_predict(held_out, model, by=["fold"])
-    devices = rows.select(F.col("_rem").alias("fold"), "imsi", "imei", LABEL).distinct()
-    result = devices.join(predictions, ["fold", "imsi"], "inner")
-    per_fold = _accuracy(result, ["fold"])
+    rows, predictions = out_of_fold_predictions(matched, folds, alpha)
+    result = rows.select("fold", "imsi", "imei", LABEL).distinct().join(predictions, ["fold", "imsi"])
     grid = matched.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
-    out = grid.join(per_fold, "fold", "left")
-    n = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    c = F.coalesce(F.col("correct"), F.lit(0)).cast("bigint")
-    return out.select(F.col("fold").cast("int"), F.coalesce("subscribers", F.lit(0)).cast("bigint").alias("subscribers"),
-                      n.alias("rows"), c.alias("correct"), F.when(n > 0, c / n).cast("double").alias("accuracy"))
-
-
-def alpha_sweep(matched: DataFrame, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:
-    """``(alpha, rows, correct, accuracy)`` of the flagship split for each smoothing constant."""
-    alpha_list = F.array(*[F.lit(float(a)) for a in alphas])
-    counts = train(training_rows(matched)).nb_counts
-    model = nb_train(counts.select(F.explode(alpha_list).alias("alpha"), "*"), F.col("alpha"), by=["alpha"])
-    rows = test_rows(matched)
-    docs = tokenize(rows, ["imsi"]).distinct().select(F.explode(alpha_list).alias("alpha"), "imsi", "token")
-    predictions = nb_predict(docs, model, by=["alpha"])
-    devices = rows.select("imsi", "imei", LABEL).distinct()
-    result = devices.join(predictions, "imsi", "inner")
-    per_alpha = _accuracy(result, ["alpha"])
-    grid = matched.sparkSession.createDataFrame([(float(a),) for a in alphas], "alpha double")
-    out = grid.join(per_alpha, "alpha", "left")
-    n = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    c = F.coalesce(F.col("correct"), F.lit(0)).cast("bigint")
-    return out.select("alpha", n.alias("rows"), c.alias("correct"), F.when(n > 0, c / n).cast("double").alias("accuracy"))
+    return _per_model(result, grid, "fold", ["subscribers", "rows", "correct"])
 
 
-# -- jobs over a folder of input tables --------------------------------------------------
+def audit_labels(matched: DataFrame, folds: int = 5) -> DataFrame:
+    """``(imeitac, m2m_or_human, subscribers, agreeing, suspect)`` for each label of each device model.
 
-def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trafficlens.plans.setup import prepared
+    A label is suspect if fewer than half of its subscribers look like it to a model that has not
+    seen them.
+    """
+    rows, predictions = out_of_fold_predictions(matched, folds)
+    users = rows.select("imeitac", LABEL, "imsi").distinct().join(predictions.select("imsi", "prediction"), "imsi")
+    return users.groupBy("imeitac", LABEL).agg(
+        F.count("*").alias("subscribers"), F.count_if(F.col("prediction") == F.col(LABEL)).alias("agreeing")).select(
+        "*", (2 * F.col("agreeing") < F.col("subscribers")).alias("suspect"))
 
-    return prepared(spark, tables_dir).matched
 
+def compare_variants(matched: DataFrame, presence: DataFrame, variants: Sequence[Variant], name: str) -> DataFrame:
+    """``(<name>, rows, correct, accuracy)`` of the held-out split under each model.
+
+    ``presence`` has the distinct (subscriber, label, token) rows of the training split.
+    """
+    rows = test_rows(matched)
+    predictions = predict_variants(presence, tokenize(rows, ["imsi"]), variants).withColumnRenamed("variant", name)
+    result = rows.select("imsi", "imei", LABEL).distinct().join(predictions, "imsi")
+    grid = matched.sparkSession.createDataFrame([(v.name,) for v in variants], f"{name} string")
+    return _per_model(result, grid, name, ["rows", "correct"])
+
+
+# -- jobs over a folder of input tables --------------------------------------------------
 
 def _result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    matched = _matched(spark, tables_dir)
-    return score(matched, train(training_rows(matched)).model)[1]
+    return score(matched_sessions(spark, tables_dir), stored_model(spark, tables_dir))[1]
 
 
 def score_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,11 +126,22 @@ def score_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nb_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold evaluation on the subscriber number modulo 5."""
-    return cross_validation(_matched(spark, tables_dir))
+    return cross_validation(matched_sessions(spark, tables_dir))
 
 
-def nb_alpha_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nb_alpha_sweep(spark: SparkSession, tables_dir: str, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:
     """Held-out accuracy for several smoothing constants."""
-    return alpha_sweep(_matched(spark, tables_dir))
+    variants = [Variant(str(a), alpha=float(a)) for a in alphas]
+    found = compare_variants(matched_sessions(spark, tables_dir), training_presence(spark, tables_dir), variants, "alpha")
+    return found.withColumn("alpha", F.col("alpha").cast("double"))
+
+
+def nb_feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy with each traffic feature left out in turn, and with none."""
+    variants = [Variant("none"), *[Variant(f, left_out=f) for f in FEATURES]]
+    return compare_variants(matched_sessions(spark, tables_dir), training_presence(spark, tables_dir), variants, "left_out")
 
 
+def audit_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog labels beside what models that never saw the subscribers make of them."""
+    return audit_labels(matched_sessions(spark, tables_dir))

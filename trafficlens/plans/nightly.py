@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.plans.score import RESULT_TABLE, run_scoring
-from trafficlens.plans.setup import run_setup
+from trafficlens.plans.setup import matched_rows, run_setup
 from trafficlens.plans.train import run_training
 from trafficlens.sources.store import TableStore, folder_key
 
@@ -43,9 +43,9 @@ def nightly_run(spark: SparkSession, tables_dir: str, store: TableStore,
             if stage == "setup":
                 run_setup(spark, tables_dir, store)
             elif stage == "training":
-                run_training(spark, store.read_files("matched_sessions"), store, run=folder_key(store.root))
+                run_training(spark, matched_rows(store), store, run=folder_key(store.root))
             else:
-                run_scoring(spark, store.read_files("matched_sessions"), store.read("nb_model"), store,
+                run_scoring(spark, matched_rows(store), store.read("nb_model"), store,
                             run=folder_key(store.root))
             _mark(spark, store, stage)
         if stage == stop_after:

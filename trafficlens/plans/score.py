@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from trafficlens.operators.bayes import nb_predict
 from trafficlens.operators.features import tokenize
 from trafficlens.operators.reports import table_descriptor
-from trafficlens.plans.train import test_rows
+from trafficlens.plans.setup import matched_rows, matched_sessions, prepared_store, unmatched_rows
+from trafficlens.plans.train import stored_model, test_rows, top_rows, train, training_rows
 from trafficlens.schema import LABEL
 from trafficlens.sources.store import TableStore, add_report
 
-RESULT_TABLE = "imei_predicted_category_nb1"
+RESULT_TABLE = "subscriber_predictions"
 
 
 def test_tokens(rows: DataFrame, kind: str = "clean") -> DataFrame:
@@ -53,35 +54,20 @@ def run_scoring(spark: SparkSession, matched: DataFrame, model: DataFrame, store
 
 
 def score_held_out_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set-up, model training and scoring in order, each stage storing its tables; the result rows."""
-    from trafficlens.plans.setup import run_setup
-    from trafficlens.plans.train import run_training
+    """Score with the input's stored sessions and model, storing every table; the result rows.
 
-    store = TableStore.for_job(spark, "scoring")
-    run_setup(spark, tables_dir, store)
-    matched = store.read_files("matched_sessions")
-    trained = run_training(spark, matched, store, weights=False)
-    return run_scoring(spark, matched, trained["model"], store)["result"]
+    Set-up and training run first where this input has not been through them.
+    """
+    store = prepared_store(spark, tables_dir)
+    return run_scoring(spark, matched_rows(store), stored_model(spark, tables_dir), store)["result"]
 
 
 # -- jobs over a folder of input tables --------------------------------------------------
 
-def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trafficlens.plans.setup import prepared
-
-    return prepared(spark, tables_dir).matched
-
-
-def _model(matched: DataFrame, alpha: float = 1.0, kind: str = "clean") -> DataFrame:
-    from trafficlens.plans.train import train, training_rows
-
-    return train(training_rows(matched), alpha, kind).model
-
-
 def nb_predict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best class and score per test subscriber; the prediction table is stored."""
-    matched = _matched(spark, tables_dir)
-    predictions = nb_predict(test_tokens(test_rows(matched)), _model(matched))
+    matched = matched_sessions(spark, tables_dir)
+    predictions = nb_predict(test_tokens(test_rows(matched)), stored_model(spark, tables_dir))
     return TableStore.for_job(spark, "prediction").replace(predictions, "nb_predictions")
 
 
@@ -89,8 +75,8 @@ def nb_class_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every class score per test subscriber with its rank."""
     from trafficlens.operators.bayes import nb_class_scores
 
-    matched = _matched(spark, tables_dir)
-    scores = nb_class_scores(test_tokens(test_rows(matched)), _model(matched))
+    matched = matched_sessions(spark, tables_dir)
+    scores = nb_class_scores(test_tokens(test_rows(matched)), stored_model(spark, tables_dir))
     return scores.select("imsi", "category", "loglik", F.col("rank").cast("int"))
 
 
@@ -104,8 +90,8 @@ def session_predictions(matched: DataFrame, model: DataFrame, kind: str = "clean
 
 def predictions_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prediction beside every test session, repeats and catalog fan-out kept."""
-    matched = _matched(spark, tables_dir)
-    return session_predictions(matched, _model(matched))
+    matched = matched_sessions(spark, tables_dir)
+    return session_predictions(matched, stored_model(spark, tables_dir))
 
 
 def device_mean_loglik(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,20 +102,20 @@ def device_mean_loglik(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscriber_tac_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (imsi, imeitac) pairs of the held-out split."""
-    return test_rows(_matched(spark, tables_dir)).select("imsi", "imeitac").distinct()
+    return test_rows(matched_sessions(spark, tables_dir)).select("imsi", "imeitac").distinct()
 
 
 def subscriber_device_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (imsi, imei, label) triples of the held-out split."""
-    return subscriber_devices(test_rows(_matched(spark, tables_dir)))
+    return subscriber_devices(test_rows(matched_sessions(spark, tables_dir)))
 
 
 def publish_result_descriptor(spark: SparkSession, tables_dir: str, result_table: str = RESULT_TABLE,
                               title: str = "Predicted Results", where: str = "") -> DataFrame:
     """Store the scoring result under ``result_table`` and append its display descriptor."""
     store = TableStore.for_job(spark, "publish")
-    matched = _matched(spark, tables_dir)
-    store.replace(score(matched, _model(matched))[1], result_table)
+    matched = matched_sessions(spark, tables_dir)
+    store.replace(score(matched, stored_model(spark, tables_dir))[1], result_table)
     store.publish(result_table)
     descriptor = table_descriptor(spark, result_table, title, where)
     add_report(descriptor, "descriptor")
@@ -141,11 +127,10 @@ def append_report_rows(spark: SparkSession, tables_dir: str, runs: int = 2) -> D
     import uuid
 
     from trafficlens.operators.reports import wordcloud_json, wordcloud_rows
-    from trafficlens.plans.train import top_rows, train, training_rows
 
     store = TableStore.for_job(spark, "report_rows")
     table = f"reports_{uuid.uuid4().hex[:12]}"
-    matched = _matched(spark, tables_dir)
+    matched = matched_sessions(spark, tables_dir)
     clouds = wordcloud_json(wordcloud_rows(spark, top_rows(train(training_rows(matched)))))
     descriptor = table_descriptor(spark, RESULT_TABLE)
     report = None
@@ -157,15 +142,12 @@ def append_report_rows(spark: SparkSession, tables_dir: str, runs: int = 2) -> D
 
 def classify_sessions_raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-token variant: store splits, tokens, model and predictions; per-session result."""
-    from trafficlens.operators.features import tokenize as _tokenize
-    from trafficlens.plans.train import train, training_rows
-
     store = TableStore.for_job(spark, "raw_tokens")
-    matched = _matched(spark, tables_dir)
-    train_rows = store.replace(training_rows(matched), "imei_dataset_train")
-    held_out = store.replace(test_rows(matched), "imei_dataset_test")
-    store.replace(_tokenize(train_rows, ["imsi", "imei", LABEL], kind="raw"), "train_raw_tokens")
-    tokens = store.replace(_tokenize(held_out, ["imsi"], kind="raw").distinct(), "test_raw_tokens")
+    matched = matched_sessions(spark, tables_dir)
+    train_rows = store.replace(training_rows(matched), "train_sessions")
+    held_out = store.replace(test_rows(matched), "test_sessions")
+    store.replace(tokenize(train_rows, ["imsi", "imei", LABEL], kind="raw"), "train_raw_tokens")
+    tokens = store.replace(tokenize(held_out, ["imsi"], kind="raw").distinct(), "test_raw_tokens")
     model = store.replace(train(train_rows, kind="raw").model, "nb_model_raw")
     predictions = store.replace(nb_predict(tokens, model), "nb_predictions_raw")
     return held_out.select("imsi", "imei", LABEL).join(predictions, "imsi", "inner").select(

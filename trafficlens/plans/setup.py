@@ -3,7 +3,11 @@
 The whole job is one lazy plan: the traffic is scanned once per feed with the id filter
 and the column projection pushed into the Parquet reader, the features are cut to fixed
 width in the same generated stage, and matching uses broadcast joins against the
-(size-checked) labelled catalog, so the traffic is not shuffled before it is stored.
+(size-checked) labelled catalog. Matched and unmatched sessions leave that one pass
+together, as two partitions of one table.
+
+Training, scoring and evaluation read the stored sessions of their input. They run set-up
+only where that input, its files compared by size and time of change, has none yet.
 """
 
 from __future__ import annotations
@@ -19,31 +23,49 @@ from trafficlens.operators.broadcast import broadcast_if_small
 from trafficlens.operators.matching import longest_prefix_join, match_tiers, prefix_join, prefix_unmatched
 from trafficlens.operators.ordering import number_rows
 from trafficlens.operators.prepare import labelled_catalog, sessions, union_feeds, with_label
-from trafficlens.schema import FEATURES, LABEL, MATCHED_COLUMNS, PREFIX_LENGTHS, SESSION_COLUMNS, UNMATCHED_TIER, tier_tag
+from trafficlens.schema import (
+    FEATURES,
+    FEED_TABLES,
+    LABEL,
+    MATCHED_COLUMNS,
+    PREFIX_LENGTHS,
+    SESSION_COLUMNS,
+    UNMATCHED_TIER,
+    tier_tag,
+)
 from trafficlens.sources.store import TableStore
-from trafficlens.sources.tables import read_feeds, read_table
+from trafficlens.sources.tables import input_version, read_feeds, read_table
 
 FEED_READ_COLUMNS = ("imsi", "imei") + FEATURES
 
-# Buckets of the stored matched-session table, hashed on the subscriber.
-MATCHED_BUCKETS = 64
+INPUTS = ("device_catalog", *FEED_TABLES.values())
+SESSIONS = "sessions"
 
 
 @dataclass
 class SetupOutputs:
     catalog_with_label: DataFrame
     matching_catalog: DataFrame
+    sessions: DataFrame  # every session once per matching line, or once without any
     matched: DataFrame
     unmatched: DataFrame
 
+    @classmethod
+    def of_sessions(cls, catalog: DataFrame, outcomes: DataFrame) -> SetupOutputs:
+        """Outputs for sessions that have been matched to ``catalog`` already."""
+        found = F.col("imei_match").isNotNull()
+        return cls(with_label(catalog), labelled_catalog(catalog), outcomes, outcomes.where(found),
+                   outcomes.where(~found).select(*SESSION_COLUMNS))
+
 
 def prepare(catalog: DataFrame, feeds: Mapping[str, DataFrame]) -> SetupOutputs:
     """All set-up outputs as lazy DataFrames."""
     matching = labelled_catalog(catalog)
     s = sessions(feeds)
+    outcomes = longest_prefix_join(s, matching, keep_unmatched=True).select(*MATCHED_COLUMNS)
     matched = longest_prefix_join(s, matching).select(*MATCHED_COLUMNS)
     unmatched = prefix_unmatched(s, matching).select(*SESSION_COLUMNS)
-    return SetupOutputs(with_label(catalog), matching, matched, unmatched)
+    return SetupOutputs(with_label(catalog), matching, outcomes, matched, unmatched)
 
 
 def read_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -59,28 +81,60 @@ def prepared(spark: SparkSession, tables_dir: str) -> SetupOutputs:
 
 
 def run_setup(spark: SparkSession, tables_dir: str, store: TableStore,
-              buckets: int = MATCHED_BUCKETS) -> dict[str, DataFrame]:
+              buckets: int | None = None) -> dict[str, DataFrame]:
     """Store the labelled catalog, the matching catalog, matched and unmatched sessions.
 
-    Each table is replaced whole, so a rerun leaves one copy. Matched sessions are stored
-    bucketed by subscriber for later per-subscriber work.
+    Each table is replaced whole, so a rerun leaves one copy. Sessions are stored bucketed by
+    subscriber for later per-subscriber work, the matched and the unmatched ones apart.
     """
-    out = prepared(spark, tables_dir)
+    return store_setup(prepared(spark, tables_dir), store, buckets)
+
+
+def store_setup(out: SetupOutputs, store: TableStore, buckets: int | None = None) -> dict[str, DataFrame]:
+    outcome = F.when(F.col("imei_match").isNull(), "unmatched").otherwise("matched").alias("outcome")
+    stored = store.replace(out.sessions.select("*", outcome), SESSIONS, partition_by=["outcome"], bucket_by="imsi", buckets=buckets)
     return {
         "catalog_with_label": store.replace(out.catalog_with_label, "catalog_with_label"),
         "matching_catalog": store.replace(out.matching_catalog, "matching_catalog",
                                           bucket_by="imeitac", buckets=8),
-        "matched": store.replace(out.matched, "matched_sessions", bucket_by="imsi", buckets=buckets),
-        "unmatched": store.replace(out.unmatched, "unmatched_sessions"),
+        "matched": stored.where("outcome = 'matched'").select(*MATCHED_COLUMNS),
+        "unmatched": stored.where("outcome = 'unmatched'").select(*SESSION_COLUMNS),
     }
 
 
+def matched_rows(store: TableStore) -> DataFrame:
+    """The matched sessions that set-up stored."""
+    return store.read_files(SESSIONS).where("outcome = 'matched'").select(*MATCHED_COLUMNS)
+
+
+def unmatched_rows(store: TableStore) -> DataFrame:
+    """The unmatched sessions that set-up stored."""
+    return store.read_files(SESSIONS).where("outcome = 'unmatched'").select(*SESSION_COLUMNS)
+
+
+def input_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """Where jobs keep what they derive from the catalog and feeds as they are now, for later jobs."""
+    return TableStore.for_job(spark, f"inputs/{input_version(spark, tables_dir, INPUTS)}")
+
+
+def prepared_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """The input's store with its sessions in it; runs set-up if no earlier job has."""
+    store = input_store(spark, tables_dir)
+    if not store.exists(SESSIONS):
+        run_setup(spark, tables_dir, store)
+    return store
+
+
+def matched_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The input's matched sessions as stored."""
+    return matched_rows(prepared_store(spark, tables_dir))
+
+
 # -- jobs over a folder of input tables --------------------------------------------------
 
 def prepare_labelled_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run set-up, storing every output, and return the matched sessions as stored."""
-    store = TableStore.for_job(spark, "setup")
-    return run_setup(spark, tables_dir, store)["matched"]
+    return run_setup(spark, tables_dir, input_store(spark, tables_dir))["matched"]
 
 
 def prepare_unmatched_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +184,8 @@ def match_longest_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched rows per network and tier, unmatched sessions per network; all combinations."""
     out = prepared(spark, tables_dir)
-    matched = out.matched.select("product", F.col("imei_match").alias("tier"), "imsi", "imei")
-    unmatched = out.unmatched.select("product", F.lit(UNMATCHED_TIER).alias("tier"), "imsi", "imei")
-    counts = matched.unionByName(unmatched).groupBy("product", "tier").agg(
+    tier = F.coalesce("imei_match", F.lit(UNMATCHED_TIER)).alias("tier")
+    counts = out.sessions.select("product", tier, "imsi", "imei").groupBy("product", "tier").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("imsi", "imei").alias("sessions"))
     tiers = [tier_tag(n) for n in PREFIX_LENGTHS] + [UNMATCHED_TIER]
     grid = spark.createDataFrame([(p, t) for p in ("3G", "4G") for t in tiers], "product string, tier string")
@@ -178,7 +231,7 @@ def replace_matched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched
 
 
-def bucket_sessions_by_imsi(spark: SparkSession, tables_dir: str, buckets: int = MATCHED_BUCKETS) -> DataFrame:
+def bucket_sessions_by_imsi(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Store matched sessions bucketed by subscriber and return the stored table."""
     store = TableStore.for_job(spark, "bucketed_sessions")
     m = prepared(spark, tables_dir).matched.select("imsi", "imei", LABEL, "imei_match", "product")
@@ -190,8 +243,7 @@ def number_sessions_by_imsi(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = prepared(spark, tables_dir).matched
     numbered = number_rows(m, ["imsi", "imei", "product", "imeitac"], name="recno")
     store = TableStore.for_job(spark, "numbered_sessions")
-    return store.replace(numbered.select("recno", *MATCHED_COLUMNS), "imei_dataset_numbered",
-                         bucket_by="imsi", buckets=MATCHED_BUCKETS)
+    return store.replace(numbered.select("recno", *MATCHED_COLUMNS), "numbered_sessions", bucket_by="imsi")
 
 
 def match_rate_by_call_date(spark: SparkSession, tables_dir: str) -> DataFrame:

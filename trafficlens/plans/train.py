@@ -17,6 +17,7 @@ from trafficlens.operators.features import term_frequency, tf_idf, token_counts,
 from trafficlens.operators.repeat import repeat_rows
 from trafficlens.operators.reports import top_weight_rows, wordcloud_json, wordcloud_rows
 from trafficlens.operators.split import split_by_key
+from trafficlens.plans.setup import input_store, matched_rows, matched_sessions, prepared_store, run_setup
 from trafficlens.schema import LABEL
 from trafficlens.sources.store import TableStore, add_report, materialize
 
@@ -70,9 +71,12 @@ def weights_per_session(weights: DataFrame, sessions: DataFrame) -> DataFrame:
     Joins the weights to per-device session counts rather than to the sessions, then
     expands; a subscriber with many sessions is expanded in chunks across tasks.
     """
-    joined = weights.join(sessions, "imsi", "inner")
-    out = repeat_rows(joined, "sessions", ["imsi", "term"])
-    return out.select("imsi", "term", "tf", "idf", "tf_idf", "imei", LABEL)
+    return per_session(weights.join(sessions, "imsi", "inner"))
+
+
+def per_session(counted: DataFrame) -> DataFrame:
+    """The stored table of weights with a ``sessions`` count, each row repeated that many times."""
+    return repeat_rows(counted, "sessions", ["imsi", "term"]).select("imsi", "term", "tf", "idf", "tf_idf", "imei", LABEL)
 
 
 def weights_per_device(weights: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -93,21 +97,19 @@ def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alp
     the word-cloud report rows.
 
     The token counts are stored first and every later table reads them back, which cuts
-    the lineage to the traffic scan.
+    the lineage to the traffic scan. Weights joined to sessions are stored once per device
+    and label with the number of sessions; :func:`per_session` repeats them when they are read.
     """
     rows = training_rows(matched)
-    counts = store.replace(token_counts(tokenize(rows, ["imsi", LABEL]), DOC_KEYS), "train_token_counts")
+    counts = store.replace(token_counts(tokenize(rows, ["imsi", LABEL]), DOC_KEYS), variant("train_token_counts"))
     out = train(rows, alpha, counts=counts)
-    stored = {"counts": counts, "model": store.replace(out.model, "nb_model")}
+    stored = {"counts": counts, "model": store.replace(out.model, variant("nb_model", alpha=alpha))}
     if not weights:
         return stored
     stored["weights"] = store.replace(out.weights, "train_tfidf")
     out.weights = stored["weights"]
-    stored["sessions"] = store.replace(out.sessions, "train_device_sessions")
-    out.sessions = stored["sessions"]
-    stored["weights_sessions"] = store.replace(weights_per_session(out.weights, out.sessions),
-                                               "train_tfidf_sessions")
-    clouds = wordcloud_rows(spark, top_rows(out))
+    stored["weights_sessions"] = store.replace(out.weights.join(out.sessions, "imsi"), "train_tfidf_sessions")
+    clouds = wordcloud_rows(spark, top_weight_rows(stored["weights_sessions"], multiplicity="sessions"))
     stored["wordclouds"] = clouds
     add_report(wordcloud_json(clouds), "wordclouds", run)
     return stored
@@ -115,28 +117,50 @@ def run_training(spark: SparkSession, matched: DataFrame, store: TableStore, alp
 
 # -- jobs over a folder of input tables --------------------------------------------------
 
-def _matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from trafficlens.plans.setup import prepared
-
-    return prepared(spark, tables_dir).matched
+def variant(table: str, kind: str = "clean", alpha: float = 1.0) -> str:
+    """The name of a stored training table; other tokens or smoothing than usual are part of it."""
+    return table + ("" if kind == "clean" else f"_{kind}") + ("" if alpha == 1.0 else f"_alpha_{alpha:g}")
 
 
 def _split_tokens(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     from trafficlens.operators.split import split_label
 
-    m = _matched(spark, tables_dir).withColumn("split", split_label("imsi")).filter(F.col("split").isNotNull())
+    m = matched_sessions(spark, tables_dir).withColumn("split", split_label("imsi")).filter(F.col("split").isNotNull())
     return tokenize(m, ["imsi", "imei", LABEL, "split"], kind=kind)
 
 
 def _trained(spark: SparkSession, tables_dir: str, alpha: float = 1.0, kind: str = "clean") -> TrainOutputs:
-    return train(training_rows(_matched(spark, tables_dir)), alpha, kind)
+    """Training outputs over the input's stored sessions and token counts."""
+    return train(training_rows(matched_sessions(spark, tables_dir)), alpha, kind, stored_counts(spark, tables_dir, kind))
+
+
+def stored_counts(spark: SparkSession, tables_dir: str, kind: str = "clean") -> DataFrame:
+    """Occurrences per (subscriber, label, token) of the training split, counted once per input."""
+    store, name = prepared_store(spark, tables_dir), variant("train_token_counts", kind)
+    if store.exists(name):
+        return store.read(name)
+    return store.replace(token_counts(tokenize(training_rows(matched_rows(store)), ["imsi", LABEL], kind=kind), DOC_KEYS), name)
+
+
+def training_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct (subscriber, label, token) rows of the training split."""
+    return stored_counts(spark, tables_dir).select("imsi", LABEL, "token")
+
+
+def stored_model(spark: SparkSession, tables_dir: str, alpha: float = 1.0, kind: str = "clean") -> DataFrame:
+    """The naive Bayes model that training stored for this input; trained now if none was.
+
+    Models are looked up by the state of the input's files, so one never serves another input.
+    """
+    store, name = input_store(spark, tables_dir), variant("nb_model", kind, alpha)
+    return store.read(name) if store.exists(name) else store.replace(_trained(spark, tables_dir, alpha, kind).model, name)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each matched subscriber with its split; non-numeric subscriber numbers get none."""
     from trafficlens.operators.split import split_label
 
-    m = _matched(spark, tables_dir).select("imsi").distinct()
+    m = matched_sessions(spark, tables_dir).select("imsi").distinct()
     return m.select("imsi", split_label("imsi").alias("split")).filter(F.col("split").isNotNull())
 
 
@@ -144,7 +168,7 @@ def unpivot_session_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows as (attribute, value) rows, eight per row, NULL values kept."""
     from trafficlens.operators.features import unpivot_features
 
-    return unpivot_features(training_rows(_matched(spark, tables_dir)), ["imsi", "imei", LABEL])
+    return unpivot_features(training_rows(matched_sessions(spark, tables_dir)), ["imsi", "imei", LABEL])
 
 
 def raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +198,7 @@ def tfidf_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_tf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = test_rows(_matched(spark, tables_dir))
+    rows = test_rows(matched_sessions(spark, tables_dir))
     counts = token_counts(tokenize(rows, ["imsi"]), ["imsi"])
     return term_frequency(counts, "imsi", "token", counted=True).drop("count")
 
@@ -213,20 +237,18 @@ def nb_model_raw_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_nb_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run set-up and the whole training job, storing its tables; return the model table."""
-    from trafficlens.plans.setup import run_setup
-
-    store = TableStore.for_job(spark, "training")
+    store = input_store(spark, tables_dir)
     run_setup(spark, tables_dir, store)
-    stored = run_training(spark, store.read_files("matched_sessions"), store)
+    stored = run_training(spark, matched_rows(store), store)
     return stored["model"].select("token", "category", "doc_count", "class_docs", "prob", "prior")
 
 
 def train_tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the per-subscriber weights and the weights repeated per training session."""
+    """Store the weights per subscriber, and per device with a session count; one row per training session."""
     out = _trained(spark, tables_dir)
-    store = TableStore.for_job(spark, "training_weights")
+    store = input_store(spark, tables_dir)
     weights = store.replace(out.weights, "train_tfidf")
-    return store.replace(weights_per_session(weights, out.sessions), "train_tfidf_sessions")
+    return per_session(store.replace(weights.join(out.sessions, "imsi"), "train_tfidf_sessions"))
 
 
 def train_wordcloud_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-PART = "_part"  # names the folders of a table that is replaced part by part
+FILLED = "_filled"  # true for rows, null for marks of written partitions
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,7 +50,7 @@ def _catalog_name(name: str, version: str) -> str:
 
 
 class TableStore:
-    """Named Parquet tables under ``root`` with atomic replace, append and replacing of parts."""
+    """Named Parquet tables under ``root`` with atomic replace, append and replacing of partitions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -85,15 +84,16 @@ class TableStore:
                 bucket_by: str | None = None, buckets: int | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` atomically and return the stored rows.
 
-        With ``bucket_by``, rows are hash-distributed into ``buckets`` files per value of
-        the column and the layout is declared in the session catalog; a rebalance hint
-        lets adaptive execution split a bucket that one hot key makes too large.
+        With ``bucket_by``, rows are hash-distributed into ``buckets`` by the column (as many as
+        the session shuffles into, unless given) and the layout is declared in the session
+        catalog; a rebalance hint lets adaptive execution split a bucket that one hot key
+        makes too large.
         """
         version = _new_version()
         path = f"{self.root}/{name}/{version}"
         if bucket_by is not None:
-            n = int(buckets or 64)
-            (df.hint("rebalance", n, bucket_by).write.option("path", path)
+            n = int(buckets or self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (df.hint("rebalance", n, bucket_by).write.option("path", path).partitionBy(*partition_by or ())
              .bucketBy(n, bucket_by).sortBy(bucket_by).format("parquet").saveAsTable(_catalog_name(name, version)))
         else:
             df.write.partitionBy(*partition_by or ()).parquet(path)
@@ -110,30 +110,28 @@ class TableStore:
             df.write.mode("append").parquet(path)
         return self.read(name)
 
-    def replace_parts(self, df: DataFrame, name: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, column: str, values: Sequence | None = None) -> DataFrame:
         """Replace the rows of table ``name`` whose ``column`` has one of ``values``; return the table.
 
-        A value without new rows loses its old ones. Without ``values`` the whole table is replaced.
-        Rows of ``df`` must have a value, and one of ``values`` where those are given.
+        The table is partitioned by ``column``, and Spark's dynamic partition overwrite replaces
+        single partitions. Each of ``values`` also gets a row that only marks the partition as
+        written, so a value without new rows loses its old ones. Without ``values``, or before the
+        first write, the whole table is replaced. Rows of ``df`` have one of ``values``, if given.
+        DataFrames that read a replaced partition before no longer can; read the table again.
         """
-        version = _new_version() + "".join(f"+{v}" for v in values or ())
-        df.withColumn(PART, F.col(column).cast("string")).write.partitionBy(PART).parquet(f"{self.root}/{name}/{version}")
-        return self.rows_of_parts(name, df.schema)
-
-    def rows_of_parts(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current rows of a table replaced part by part; give its ``schema`` if it may have no rows."""
-        stored: dict[str, dict[str, str]] = {}
-        for path in self._found(f"{name}/*/{PART}=*"):
-            stored.setdefault(os.path.dirname(path), {})[path.rsplit("=", 1)[1]] = path
-        current: dict[str, str | None] = {}
-        for done in self._found(f"{name}/*/_SUCCESS"):  # oldest first
-            folder = os.path.dirname(done)
-            replaced = folder.split("/")[-1].split("+")[1:]
-            current = (current | dict.fromkeys(replaced) if replaced else {}) | stored.get(folder, {})
-        paths = [path for path in current.values() if path]
-        if not paths:
-            return self.spark.createDataFrame([], schema or StructType())
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        path = self.path(name) if values else None
+        marks = self.spark.createDataFrame([(str(v),) for v in values] if values else [(None,)], f"`{column}` string")
+        marks = marks.select(F.col(column).cast(df.schema[column].dataType))
+        rows = df.withColumn(FILLED, F.lit(True)).unionByName(marks, allowMissingColumns=True).write.partitionBy(column)
+        if path:
+            rows.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        else:
+            rows.parquet(f"{self.root}/{name}/{_new_version()}")
+        return self.read_partitions(name).select(df.columns)
+
+    def read_partitions(self, name: str) -> DataFrame:
+        """The rows of a table written by :meth:`replace_partitions`."""
+        return self.read_files(name).where(FILLED).drop(FILLED)
 
     def publish(self, name: str) -> None:
         """Let other jobs read the table's current version as ``spark.table(name)``."""
@@ -164,7 +162,7 @@ def add_report(rows: DataFrame, stage: str, run: str | None = None) -> DataFrame
     """
     key = f"{run or uuid.uuid4().hex}-{stage}"
     reports = TableStore(rows.sparkSession, f"{work_dir(rows.sparkSession)}/trafficlens")
-    return reports.replace_parts(rows.withColumn("run", F.lit(key)), "reports", "run", [key])
+    return reports.replace_partitions(rows.withColumn("run", F.lit(key)), "reports", "run", [key])
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,23 @@ def read_feeds(spark: SparkSession, tables_dir: str, columns: Iterable[str] | No
             for tag, table in feeds.items()}
 
 
+def input_version(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> str:
+    """A short name for the files these tables consist of now; added or changed files give another.
+
+    It covers each file's path, size and time of change, not its contents.
+    """
+    seen = hashlib.sha1()
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        seen.update("\n".join([name, *sorted(found)]).encode())
+    return seen.hexdigest()[:16]
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` read as a stream of arriving files, oldest file first.
