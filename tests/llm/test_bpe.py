@@ -1,10 +1,12 @@
 """The encoder must give the ids and texts of the tokenizers library on the same vocabulary."""
 import os
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
 
+from trafficlens.llm import bpe as module
 from trafficlens.llm.bpe import WordBpe, encode_documents, token_digests
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -46,3 +48,16 @@ def test_odd_rows(spark, library):
 
 def test_empty_table(spark):
     assert token_digests(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_memory_stays_bounded_over_long_texts_without_spaces(bpe, monkeypatch):
+    monkeypatch.setattr(module, "CACHE_BYTES", 1 << 20)
+    draw = random.Random(7)
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    for length in (20, 60, 3000):
+        for _ in range(60_000 // length):
+            bpe.encode("".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(length)))
+    after = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert after - before < 3 << 20

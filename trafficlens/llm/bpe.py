@@ -14,7 +14,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
@@ -29,7 +29,8 @@ from trafficlens.sources.tables import read_table
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-CACHED = 1 << 18
+CACHE_BYTES = 32 << 20  # what results kept for reuse may take, about
+LONGEST_KEPT = 64  # characters; longer parts of a text hardly ever come back
 BATCH_TOKENS = 1 << 19
 
 
@@ -43,6 +44,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+class Results(dict):
+    """Results of a function by its text, started afresh whenever they take up too much memory."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.size = function, 0
+
+    def __missing__(self, text: str):
+        result = self.function(text)
+        if len(text) <= LONGEST_KEPT:
+            # An entry, its key and its result take some 300 bytes and up to 20 more per character.
+            self.size += 300 + 20 * len(text)
+            if self.size > CACHE_BYTES:
+                self.forget()
+            self[text] = result
+        return result
+
+    def forget(self) -> None:
+        self.clear()
+        self.size = 0
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file in the tokenizers JSON format."""
 
@@ -59,8 +82,7 @@ class WordBpe:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.inner = [self.ids[c] for c in byte_characters()]
         self.last = [self.ids[c + model["end_of_word_suffix"]] for c in byte_characters()]
-        self.cached = lru_cache(maxsize=2 * CACHED)(self.encode_chunk)
-        self.cached_piece = lru_cache(maxsize=CACHED)(self.encode_piece)
+        self.known_chunks, self.known_pieces = Results(self.encode_chunk), Results(self.encode_piece)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply merges in rank order, the leftmost first among equal ranks.
@@ -96,9 +118,9 @@ class WordBpe:
     def encode_chunk(self, chunk: str) -> tuple[tuple[int, ...], str]:
         """Ids of a run of normalised text without white space, and its decoded form."""
         if chunk.isalpha() and chunk.isascii():
-            out = self.cached_piece(chunk)
+            out = self.known_pieces[chunk]
         else:
-            out = tuple(i for piece in self.pieces.findall(chunk) for i in self.cached_piece(piece))
+            out = tuple(i for piece in self.pieces.findall(chunk) for i in self.known_pieces[piece])
         return out, self.decode(out)
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -114,7 +136,7 @@ class WordBpe:
             # Letters are lower-cased one by one, so a capital sigma never takes its final form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             chunks = filter(None, SPACES.split(part)) if any(c in part for c in SEPARATORS) else part.split()
-            yield from map(self.cached, chunks)
+            yield from map(self.known_chunks.__getitem__, chunks)
 
     def encode(self, text: str) -> list[int]:
         return [i for ids, _ in self.chunks(text) for i in ids]
@@ -148,6 +170,9 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa
                 keys, offsets, ids, decoded = [], [0], array("i"), []
         if keys:
             yield batch(keys, offsets, ids, decoded, rows.column(0).type)
+    # The worker may go on to other stages, which need the memory.
+    bpe.known_chunks.forget()
+    bpe.known_pieces.forget()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
