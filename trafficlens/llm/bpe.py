@@ -29,7 +29,7 @@ from trafficlens.sources.tables import read_table
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
-CACHE_BYTES = 32 << 20  # what results kept for reuse may take, about
+CACHE_BYTES = 64 << 20  # what results kept for reuse may take, about
 LONGEST_KEPT = 64  # characters; longer parts of a text hardly ever come back
 BATCH_TOKENS = 1 << 19
 
@@ -45,25 +45,30 @@ def byte_characters() -> list[str]:
 
 
 class Results(dict):
-    """Results of a function by its text, started afresh whenever they take up too much memory."""
+    """Results of a function by its text, within a limit of memory.
+
+    When half the limit is full, the results become the older half; those in use come back from it.
+    """
 
     def __init__(self, function: Callable):
         super().__init__()
-        self.function, self.size = function, 0
+        self.function, self.size, self.older = function, 0, {}
 
     def __missing__(self, text: str):
-        result = self.function(text)
+        result = self.older.get(text) or self.function(text)
         if len(text) <= LONGEST_KEPT:
             # An entry, its key and its result take some 300 bytes and up to 20 more per character.
             self.size += 300 + 20 * len(text)
-            if self.size > CACHE_BYTES:
+            if self.size > CACHE_BYTES // 2:
+                older = dict(self)
                 self.forget()
+                self.older = older
             self[text] = result
         return result
 
     def forget(self) -> None:
         self.clear()
-        self.size = 0
+        self.size, self.older = 0, {}
 
 
 class WordBpe:
