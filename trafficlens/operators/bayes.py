@@ -208,3 +208,44 @@ def contributions(doc_tokens: DataFrame, model: DataFrame, doc: str = "imsi", to
     return present.join(weights, "token").join(best.where("runner_up IS NOT NULL"), doc).select(
         doc, "prediction", "runner_up", "token",
         F.round(F.col("_w")[F.col("prediction")] - F.col("_w")[F.col("runner_up")], SCORE_DIGITS).alias("contribution"))
+
+
+def informative_tokens(model: DataFrame, n: int) -> DataFrame:
+    """``(token, information, rank)``: the ``n`` tokens whose presence says most about the class.
+
+    The information is the mutual information, in nats, of a document's class and the token's
+    presence, over the training documents. It is compared after rounding; ties go to the smaller token.
+    """
+    total = model.select("category", "class_docs").distinct().select(F.sum("class_docs")).scalar()
+    counts = model.groupBy("token").agg(F.sum("doc_count").alias("_with"), F.collect_list(F.struct("doc_count", "class_docs")).alias("_c"))
+    counts = counts.withColumn("_all", total)
+
+    def term(both: Column, class_docs: Column, token_docs: Column) -> Column:
+        return F.when(both > 0, both / F.col("_all") * F.log(both * F.col("_all") / (class_docs * token_docs))).otherwise(0.0)
+
+    information = F.aggregate("_c", F.lit(0.0), lambda acc, c: (
+        acc + term(c["doc_count"], c["class_docs"], F.col("_with"))
+        + term(c["class_docs"] - c["doc_count"], c["class_docs"], F.col("_all") - F.col("_with"))))
+    best = counts.select("token", F.round(information, SCORE_DIGITS).alias("information")).orderBy(F.desc("information"), "token").limit(n)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("information"), "token")))
+
+
+def predict_by_size(doc_tokens: DataFrame, ranked_model: DataFrame, sizes: Sequence[int], doc: str = "imsi") -> DataFrame:
+    """``(size, doc, prediction, loglik)``: each document's best class with the first ``size`` tokens as vocabulary.
+
+    ``ranked_model`` has model rows with their token's ``rank``. All sizes are scored in one pass.
+    """
+    def per_size(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("rank") <= n, value).otherwise(0.0)) for n in sizes])
+
+    base = ranked_model.groupBy("category").agg(F.log(F.first("prior")).alias("_prior"), per_size(F.col("log_absent")).alias("_absent"))
+    bases = base.select(F.collect_list(F.struct("category", "_prior", "_absent"))).scalar()
+    present = doc_tokens.select(doc, "token").distinct()
+    weights = ranked_model.select("token", "category", "rank", (F.log("prob") - F.col("log_absent")).alias("_w"))
+    sums = present.join(weights, "token").groupBy(doc, "category").agg(per_size(F.col("_w")).alias("_sum"))
+    grid = present.select(doc).distinct().select(doc, F.explode(bases).alias("_b")).select(doc, "_b.*").join(sums, [doc, "category"], "left")
+    scores = F.array(*[F.struct(F.lit(n).cast("long").alias("size"), (
+        F.col("_prior") + F.col("_absent")[i] + F.coalesce(F.col("_sum")[i], F.lit(0.0))).alias("loglik")) for i, n in enumerate(sizes)])
+    best = grid.select(doc, "category", F.explode(scores).alias("_s")).groupBy("_s.size", doc).agg(
+        F.min(F.struct((-F.round("_s.loglik", SCORE_DIGITS)).alias("order"), F.col("category"), F.col("_s.loglik").alias("loglik"))).alias("_best"))
+    return best.select("size", doc, F.col("_best.category").alias("prediction"), "_best.loglik")

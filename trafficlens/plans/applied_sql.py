@@ -12,6 +12,7 @@ from trafficlens.plans.reference_sql import (
     _LOADED_SELECT,
     CATALOG_COLUMN_LIST,
     CATALOG_CTES,
+    DEDUP_FEED_RECORDS_SQL,
     FEATURE_LIST,
     MATCH_CTES,
     SCORE_CTES,
@@ -136,3 +137,69 @@ devices AS (SELECT imei, count(*) AS sessions FROM (SELECT imsi, imei FROM feed_
             WHERE imsi <> '' AND imei <> '' GROUP BY 1),""" + _device_match("o", "device_catalog") + "," + _device_match("n", "merged") + """
 SELECT imei, o.tac AS old_imeitac, o.labels AS old_labels, n.tac AS new_imeitac, n.labels AS new_labels, sessions
 FROM devices JOIN o USING (imei) JOIN n USING (imei) WHERE o.tac IS DISTINCT FROM n.tac OR o.labels <> n.labels"""
+
+_REAL_IDS = "regexp_full_match(imsi, '[0-9]+') AND regexp_full_match(imei, '[0-9]{15,16}')"
+
+LINK_SHARED_DEVICES_SQL = f"""
+WITH RECURSIVE uses AS (SELECT DISTINCT imsi, substring(imei, 1, 14) AS device
+                        FROM (SELECT imsi, imei FROM feed_3g UNION ALL SELECT imsi, imei FROM feed_4g) WHERE {_REAL_IDS}),
+links AS (SELECT DISTINCT a.imsi AS x, b.imsi AS y FROM uses a JOIN uses b USING (device)),
+reach AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN links l ON l.x = r.y),
+grouped AS (SELECT x AS imsi, min(y) AS group_id, count(*) AS subscribers FROM reach GROUP BY 1)
+SELECT imsi, group_id, subscribers, (SELECT count(DISTINCT device) FROM uses u JOIN grouped o USING (imsi) WHERE o.group_id = g.group_id) AS devices
+FROM grouped g WHERE subscribers > 1"""
+
+DETECT_MOVED_MACHINE_SIMS_SQL = SETUP_CTES + f""",
+kind AS (SELECT imei, min(m2m_or_human) AS kind FROM matched GROUP BY 1
+         HAVING count(DISTINCT m2m_or_human) = 1 AND min(m2m_or_human) IN ('M2M', 'Human')),
+record AS (SELECT * FROM (SELECT product, xdr_id, imsi, imei, call_start_ts FROM ({DEDUP_FEED_RECORDS_SQL})) JOIN kind USING (imei)
+           WHERE {_REAL_IDS}),
+placed AS (SELECT *, row_number() OVER (PARTITION BY imsi ORDER BY call_start_ts NULLS FIRST, product, xdr_id) AS n FROM record),
+start AS (SELECT b.*, a.imei AS from_imei,
+                 (SELECT min(c.n) FROM placed c WHERE c.imsi = b.imsi AND c.n > b.n AND c.kind = 'M2M') AS stop
+          FROM placed a JOIN placed b ON b.imsi = a.imsi AND b.n = a.n + 1 WHERE a.kind = 'M2M' AND b.kind = 'Human')
+SELECT s.imsi, s.product, s.xdr_id, s.from_imei, s.imei AS to_imei, s.call_start_ts AS started_at, max(p.call_start_ts) AS last_at,
+       count(*) AS sessions
+FROM start s JOIN placed p ON p.imsi = s.imsi AND p.n >= s.n AND (s.stop IS NULL OR p.n < s.stop) GROUP BY ALL"""
+
+PLAN_3G_SHUTDOWN_SQL = _UNKNOWN_CTES + """,
+connection AS (SELECT DISTINCT imsi, imei, imeitac AS tac, m2m_or_human, 'catalog' AS source FROM matched
+               UNION ALL SELECT imsi, imei, substring(imei, 1, 8), prediction, 'model' FROM unknown)
+SELECT tac, m2m_or_human, source, count(*) AS connections,
+       count(*) FILTER (WHERE imei NOT IN (SELECT imei FROM sess WHERE product = '4G')) AS only_3g,
+       count(*) FILTER (WHERE imei NOT IN (SELECT imei FROM sess WHERE product = '4G')) / count(*) AS share
+FROM connection GROUP BY ALL"""
+
+SHRINK_NB_MODEL_SQL = TOKEN_CTES + "," + nb_model_ctes() + """,
+total AS (SELECT sum(class_docs) AS n FROM classes),
+cell AS (SELECT token, category, true AS present, n AS docs_n FROM model
+         UNION ALL SELECT token, category, false, class_docs - n FROM model),
+share AS (SELECT token, docs_n / t.n AS p, sum(docs_n) OVER (PARTITION BY token, category) / t.n AS pc,
+                 sum(docs_n) OVER (PARTITION BY token, present) / t.n AS px FROM cell, total t),
+gain AS (SELECT token, round(sum(CASE WHEN p > 0 THEN p * ln(p / (pc * px)) ELSE 0 END), 9) AS information FROM share GROUP BY 1),
+place AS (SELECT token, row_number() OVER (ORDER BY information DESC, token) AS rank FROM gain),
+sizes AS (SELECT CAST(s AS BIGINT) AS size FROM (VALUES (10), (100), (1000), (10000)) v(s)),
+small AS (SELECT s.size AS grp, m.* FROM sizes s JOIN place p ON p.rank <= s.size JOIN model m USING (token)),
+ttok AS (SELECT DISTINCT s.size AS grp, t.imsi, t.token FROM sizes s, ctok t WHERE t.split = 'test'),
+""" + _predictions("spred", "ttok", "small", "m.grp = d.grp") + """,
+device AS (SELECT DISTINCT imsi, imei, m2m_or_human FROM split WHERE split = 'test')
+SELECT s.size, (SELECT count(*) FROM place WHERE rank <= s.size) AS tokens, count(d.imsi) AS rows,
+       count(*) FILTER (WHERE p.prediction = d.m2m_or_human) AS correct,
+       CASE WHEN count(d.imsi) > 0 THEN count(*) FILTER (WHERE p.prediction = d.m2m_or_human) / count(d.imsi) END AS accuracy
+FROM sizes s LEFT JOIN spred p ON p.grp = s.size LEFT JOIN device d USING (imsi) GROUP BY s.size"""
+
+MAINTAIN_SUBSCRIBER_REGISTER_SQL = _DATED_CTES + """,
+ctok AS (SELECT imsi, m2m_or_human, token, CASE WHEN rem <> 0 THEN 'train' END AS split FROM dtok),
+""" + nb_model_ctes() + f""",
+active AS (SELECT DISTINCT call_start_dt AS day, imsi FROM sess WHERE call_start_dt IS NOT NULL),
+label AS (SELECT call_start_dt AS day, imsi, min(m2m_or_human) AS label FROM dated GROUP BY 1, 2 HAVING count(DISTINCT m2m_or_human) = 1),
+rtok AS (SELECT DISTINCT day AS grp, imsi, '' AS token FROM active
+         UNION SELECT call_start_dt, imsi, {_TOKEN} FROM sess UNPIVOT (value FOR attribute IN ({FEATURE_LIST})) WHERE call_start_dt IS NOT NULL),
+""" + _predictions("rpred", "rtok", "model") + """,
+held AS (SELECT a.day, a.imsi, coalesce(l.label, p.prediction) AS class, CASE WHEN l.label IS NULL THEN 'model' ELSE 'catalog' END AS source
+         FROM active a LEFT JOIN label l USING (day, imsi) JOIN rpred p ON p.grp = a.day AND p.imsi = a.imsi),
+series AS (SELECT *, row_number() OVER (PARTITION BY imsi ORDER BY day)
+                   - row_number() OVER (PARTITION BY imsi, class, source ORDER BY day) AS island FROM held),
+span AS (SELECT imsi, class AS m2m_or_human, source, min(day) AS valid_from, count(*) AS active_days FROM series GROUP BY imsi, class, source, island)
+SELECT imsi, m2m_or_human, source, valid_from,
+       CAST(lead(valid_from) OVER (PARTITION BY imsi ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to, active_days FROM span"""

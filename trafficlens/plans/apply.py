@@ -13,8 +13,9 @@ from trafficlens.operators.bayes import contributions, nb_predict
 from trafficlens.operators.features import tokenize
 from trafficlens.plans.daily import DAY, prepare_by_call_date
 from trafficlens.plans.score import test_tokens
-from trafficlens.plans.setup import matched_sessions, prepared_store, unmatched_rows
+from trafficlens.plans.setup import matched_rows, matched_sessions, prepared_store, unmatched_rows
 from trafficlens.plans.train import stored_model, test_rows
+from trafficlens.schema import LABEL
 
 # Two weeks of call dates whose class mix is compared, and the change in a share that counts.
 WINDOWS = (("2026-10-01", "2026-10-07"), ("2026-10-08", "2026-10-14"))
@@ -68,3 +69,22 @@ def prediction_drift_by_tac(spark: SparkSession, tables_dir: str, windows=WINDOW
     share = {i: F.when(F.col(f"subscribers_{i}") > 0, F.col(f"m2m_{i}") / F.col(f"subscribers_{i}")).alias(f"share_{i}") for i in (1, 2)}
     return counts.select("imeitac", "subscribers_1", "m2m_1", share[1], "subscribers_2", "m2m_2", share[2],
                          ((n1 > 0) & (n2 > 0) & (F.abs(m1 * n2 - m2 * n1) * 100 >= n1 * n2 * percent)).alias("changed"))
+
+
+def plan_3g_shutdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device model and class: connections, and how many of them use a device never seen on 4G.
+
+    A connection is a subscriber on a device. Its class is each label that the catalog has for the
+    device's model, and the prediction for its subscriber where the catalog does not know the model.
+    """
+    store = prepared_store(spark, tables_dir)
+    predicted = classify_unmatched_subscribers(spark, tables_dir).select(
+        "imsi", "imei", key_prefix("imei", 8).alias("tac"), F.col("prediction").alias(LABEL), F.lit("model").alias("source"))
+    known = matched_rows(store).select("imsi", "imei", F.col("imeitac").alias("tac"), LABEL, F.lit("catalog").alias("source")).distinct()
+    devices = known.unionByName(predicted).groupBy("imei", "tac", LABEL, "source").agg(F.count("*").alias("n"))
+    # A device counts as seen on 4G whoever used it there.
+    networks = matched_rows(store).select("imei", "product").unionByName(unmatched_rows(store).select("imei", "product"))
+    seen = networks.groupBy("imei").agg(F.bool_or(F.col("product") == "4G").alias("on_4g"))
+    return devices.join(seen, "imei").groupBy("tac", LABEL, "source").agg(
+        F.sum("n").alias("connections"), F.sum(F.when(F.col("on_4g"), 0).otherwise(F.col("n"))).alias("only_3g")).select(
+        "tac", LABEL, "source", "connections", "only_3g", (F.col("only_3g") / F.col("connections")).alias("share"))

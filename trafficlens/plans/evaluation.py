@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import numeric_remainder
-from trafficlens.operators.bayes import Variant, counts_without_fold, nb_predict, nb_train, predict_variants
+from trafficlens.operators.bayes import (
+    Variant,
+    counts_without_fold,
+    informative_tokens,
+    nb_predict,
+    nb_train,
+    predict_by_size,
+    predict_variants,
+)
 from trafficlens.operators.features import tokenize
 from trafficlens.plans.score import score
-from trafficlens.plans.setup import matched_sessions
+from trafficlens.plans.setup import matched_sessions, prepared_store
 from trafficlens.plans.train import stored_model, test_rows, training_presence
 from trafficlens.schema import FEATURES, LABEL
 from trafficlens.sources.store import materialize
 
 DEFAULT_ALPHAS = (0.1, 0.5, 1.0, 2.0, 5.0)
+MODEL_SIZES = (10, 100, 1_000, 10_000)  # tokens kept in small models
 
 
 def confusion_matrix(result: DataFrame) -> DataFrame:
@@ -145,3 +154,20 @@ def nb_feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_catalog_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog labels beside what models that never saw the subscribers make of them."""
     return audit_labels(matched_sessions(spark, tables_dir))
+
+
+def shrink_nb_model(spark: SparkSession, tables_dir: str, sizes: Sequence[int] = MODEL_SIZES) -> DataFrame:
+    """Held-out accuracy of the model cut to its most informative tokens, for several sizes.
+
+    Each small model is stored as ``nb_model_top_<size>``, in the form that scoring loads.
+    """
+    store, matched, model = prepared_store(spark, tables_dir), matched_sessions(spark, tables_dir), stored_model(spark, tables_dir)
+    ranks = materialize(informative_tokens(model, max(sizes)), "token_ranks")
+    ranked = model.join(F.broadcast(ranks.select("token", "rank")), "token")  # as many rows as the largest size
+    for n in sizes:
+        store.replace(ranked.where(F.col("rank") <= n).select(model.columns), f"nb_model_top_{n}")
+    rows = test_rows(matched)
+    result = rows.select("imsi", "imei", LABEL).distinct().join(predict_by_size(tokenize(rows, ["imsi"]), ranked, sizes), "imsi")
+    grid = spark.createDataFrame([(n,) for n in sizes], "size long")
+    kept = grid.select("size", F.least("size", ranks.select(F.count("*")).scalar()).alias("tokens"))
+    return kept.join(_per_model(result, grid, "size", ["rows", "correct"]), "size")
