@@ -54,3 +54,9 @@ SELECT product, call_start_dt, count(*) FILTER (WHERE on_time) AS sessions,
        count(DISTINCT imsi) FILTER (WHERE on_time) AS subscribers,
        count(*) FILTER (WHERE NOT on_time) AS dropped
 FROM x GROUP BY product, call_start_dt HAVING count(*) FILTER (WHERE on_time) > 0"""
+
+STREAM_UNMATCHED_TAC_SUMMARY_SQL = STREAM_SETUP_CTES + """,
+x AS (SELECT *, load_ts <= call_start_ts + INTERVAL 72 HOUR AS on_time FROM unmatched)
+SELECT call_start_dt, imei_8, count(*) FILTER (WHERE on_time) AS sessions,
+       count(DISTINCT imsi) FILTER (WHERE on_time) AS subscribers, count(*) FILTER (WHERE NOT on_time) AS dropped
+FROM x GROUP BY ALL"""
