@@ -1,14 +1,16 @@
 """Format-preserving pseudonyms for personal data in texts, with DataFrame functions alone.
 
-Card numbers (with a right check digit), phone numbers, IPv4 addresses and dates are permuted by a
-keyed Feistel network within their own format: a card number becomes another valid card number, a
-date another date. Equal values get equal pseudonyms in every document, so records stay linked,
-and different values stay different. Numbers that fail their check are no personal data and stay.
+Card and bank account numbers (with right check digits), phone and social security numbers, IPv4
+addresses and dates are permuted by a keyed Feistel network within their own format: a card number
+becomes another valid card number, a date another date. Equal values get equal pseudonyms in every
+document, so records stay linked, and different values stay different (except that dates written
+month first may meet those written day first). Numbers that fail their check are no personal data and stay.
 In e-mail addresses the name before the @ is replaced by keyed letters.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +19,17 @@ from pyspark.sql import functions as F
 from trafficlens.sources.tables import read_table
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
-CARD = r"(?<![\w.-])\d(?:(?:[ -](?!\d{1,3}\.\d))?\d){12,18}(?![\w-])"  # may take in a short number beside the card
+# All numbers in a row that only single spaces or hyphens part, if they have as many digits as a card.
+CARD = r"(?<!\w)(?<!\d[.,])(?=\d(?:[ -]?\d){12})\d++(?!\w)(?:[ -]\d++(?!\w|\.\d))*+"
+CARD_DIGITS = (13, 19)
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+LOCAL = r"(?<![\w.-])\d{3}-(?:\d{3}|\d{2})-\d{4}(?![\w-])"  # phone and social security numbers
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 PHONE = r"(?<![\w.])\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}(?!\w)|(?<![\w.])\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
-ANY = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
+WRITTEN_DATE = r"(?<![\w/.-])\d{2}([/.])\d{2}\1\d{4}(?![\w/-])"
+ANY = "|".join((EMAIL, ACCOUNT, PHONE, LOCAL, ADDRESS, DATE, WRITTEN_DATE, CARD))
+KEY_SETTING = "trafficlens.pseudonyms.key"
 
 ROUNDS = 8
 ERA_DAYS = 36_500  # a date moves within its own era of so many days: 250 times 146
@@ -80,27 +88,71 @@ def reformat(pattern: Column, digits: Column) -> Column:
 
 
 def card_pseudonym(value: Column, key: str) -> Column:
-    """``value`` with the card number in it replaced: the longest run between separators with a right check digit."""
-    def run(groups: Column, i: Column, n: Column) -> Column:
-        part = lambda start, size: F.array_join(F.slice(groups, start, size), "")
-        text = part(i, n)
+    """``value`` with every card number in it replaced.
+
+    A card number is a run of whole numbers with a right check digit. From the left, each number that
+    can begin one does, with the longest such run.
+    """
+    shortest, longest = CARD_DIGITS
+
+    def card(text: Column) -> Column:
         digits = F.regexp_replace(text, "[^0-9]", "")
-        return F.struct(F.length(digits).alias("length"), digits.alias("digits"), part(F.lit(1), i - 1).alias("before"),
-                        text.alias("text"), part(i + n, F.size(groups)).alias("after"))
+        payload = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
+        return reformat(text, once(payload, lambda p: F.concat(
+            p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string"))))
+
+    def longest_from(groups: Column, i: Column) -> Column:
+        """How many numbers from the i-th on form the longest card number, or null."""
+        def is_card(n: Column) -> Column:
+            return once(F.regexp_replace(F.array_join(F.slice(groups, i, n), ""), "[^0-9]", ""), lambda d: (
+                F.length(d).between(shortest, longest) & (luhn_sum(d) % 10 == 0)))
+
+        return F.array_max(F.filter(F.sequence(F.lit(1), F.least(F.lit(longest), F.size(groups) - i + 1)), is_card))
+
+    def replaced(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            def take(n: Column) -> Column:
+                text = F.array_join(F.slice(groups, i, n), "")
+                return F.when(n.isNull(), F.struct((i + 1).alias("next"), F.concat(state["parts"], F.array(F.get(groups, i - 1))).alias("parts"))
+                              ).otherwise(F.struct((i + n).alias("next"), F.concat(state["parts"], F.array(card(text))).alias("parts")))
+
+            return F.when(i < state["next"], state).otherwise(once(longest_from(groups, i), take))
+
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("parts"))
+        return F.array_join(F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step)["parts"], "")
+
+    return once(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
 
-    def runs(groups: Column) -> Column:
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.transform(
-            F.sequence(F.lit(1), F.size(groups) - i + 1), lambda n: run(groups, i, n))))
 
-    def replaced(r: Column) -> Column:
-        payload = permuted_digits(F.substring(r["digits"], F.lit(1), r["length"] - 1), key)
-        card = once(payload, lambda p: F.concat(
-            p, F.pmod(-luhn_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
-        return F.when(r.isNull(), value).otherwise(F.concat(r["before"], reformat(r["text"], card), r["after"]))
+def account_pseudonym(value: Column, key: str) -> Column:
+    """Another bank account number of the same country with right check digits; ``value`` if its own are wrong."""
+    def remainder(text: Column) -> Column:
+        def add(r: Column, c: Column) -> Column:
+            number = F.conv(c, 36, 10).cast("int")  # A is 10, Z is 35
+            return (r * F.when(number > 9, 100).otherwise(10) + number) % 97
 
-    valid = F.filter(once(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), runs),
-                     lambda r: (r["length"] >= 13) & (luhn_sum(r["digits"]) % 10 == 0))
-    return once(F.array_max(valid), replaced)
+        return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+    def renumbered(compact: Column) -> Column:
+        country, account = F.substring(compact, 1, 2), F.substring(compact, F.lit(5), F.length(compact))
+        digits = F.regexp_replace(account, "[^0-9]", "")
+        new = lambda d: F.concat(F.lpad((98 - remainder(F.concat(reformat(account, d), country, F.lit("00")))).cast("string"), 2, "0"), d)
+        valid = (F.length(digits) > 1) & (remainder(F.concat(account, F.substring(compact, 1, 4))) == 1)
+        return F.when(valid, reformat(value, once(permuted_digits(digits, key), new))).otherwise(value)
+
+    return once(F.regexp_replace(value, " ", ""), renumbered)
+
+
+def date_pseudonym(value: Column, pattern: str, key: str) -> Column:
+    """Another date of the same era in the same pattern; null if ``value`` is no such date."""
+    first = F.lit("1900-01-01").cast("date")
+
+    def moved(day: Column) -> Column:
+        inside = F.pmod(day, F.lit(ERA_DAYS))
+        pair = feistel(F.floor(inside / 146), inside % 146, F.lit(250), F.lit(146), key, F.lit("date"))
+        return once(pair, lambda p: F.date_format(F.date_add(first, (day - inside + p["x"] * 146 + p["y"]).cast("int")), pattern))
+
+    return once(F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first), moved)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -111,22 +163,21 @@ def pseudonym(value: Column, key: str) -> Column:
                    F.lit("address"))
     address = once(pair, lambda p: F.concat_ws(".", *[x.cast("int").cast("string") for x in (
         F.floor(p["x"] / 256), p["x"] % 256, F.floor(p["y"] / 256), p["y"] % 256)]))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit("1900-01-01").cast("date"))
-    inside = F.pmod(day, F.lit(ERA_DAYS))
-    moved = feistel(F.floor(inside / 146), inside % 146, F.lit(250), F.lit(146), key, F.lit("date"))
-    date = once(moved, lambda p: F.date_format(F.date_add(
-        F.lit("1900-01-01").cast("date"), (day - inside + p["x"] * 146 + p["y"]).cast("int")), "yyyy-MM-dd"))
     name = F.substring_index(value, "@", 1)
     letters = F.translate(F.substring(keyed(key, F.lower(name)), F.lit(1), F.greatest(F.length(name), F.lit(8))),
                           "0123456789", "ghijklmnop")
     return (F.when(value.contains("@"), F.concat(letters, F.lit("@"), F.substring_index(value, "@", -1)))
             .when(value.rlike(rf"^(?:{ADDRESS})$"), F.when(F.forall(octets, lambda o: o < 256), address).otherwise(value))
-            .when(value.rlike(rf"^(?:{DATE})$"), F.coalesce(date, value))
-            .when(value.rlike(r"^[+(]"), reformat(value, permuted_digits(digits, key)))
+            .when(value.rlike(rf"^(?:{DATE})$"), F.coalesce(date_pseudonym(value, "yyyy-MM-dd", key), value))
+            .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), F.coalesce(
+                date_pseudonym(value, "dd/MM/yyyy", key), date_pseudonym(value, "MM/dd/yyyy", key), value))
+            .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), F.coalesce(date_pseudonym(value, "dd.MM.yyyy", key), value))
+            .when(value.rlike("^[A-Z]"), account_pseudonym(value, key))
+            .when(value.rlike(rf"^[+(]|^(?:{LOCAL})$"), reformat(value, permuted_digits(digits, key)))
             .otherwise(card_pseudonym(value, key)))
 
 
-def without_personal_data(docs: DataFrame, key: str = "pseudonyms") -> DataFrame:
+def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, the pseudonymised ``text`` and how many values were ``replaced``.
 
     ``key`` decides the pseudonyms; keep it secret where they must not be reversed. Null texts stay
@@ -148,5 +199,10 @@ def without_personal_data(docs: DataFrame, key: str = "pseudonyms") -> DataFrame
 
 
 def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms."""
-    return without_personal_data(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    """Every document with its personal data replaced by pseudonyms.
+
+    The session setting ``trafficlens.pseudonyms.key`` holds the key. Without it each call draws its own,
+    so that nobody can reverse the pseudonyms, and values stay linked within the call's result only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return without_personal_data(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), key)
