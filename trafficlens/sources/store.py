@@ -13,6 +13,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,20 +180,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def table_statistics(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values per column, in one pass per column set.
+    """Rows, NULLs and exact distinct non-NULL values per column.
 
     Returns ``(table_name, column_name, rows, nulls, distinct_values)``. Text compares byte
-    for byte. Distinct counts are exact; Spark plans them as one expand-and-aggregate job.
+    for byte. Each column is counted by a plan of its own that reads only that column and
+    sends each of its values once per task; no row is copied per column.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `n_{c}`, `d_{c}`" for c in df.columns)
-    return wide.selectExpr(
-        f"'{table_name}' AS table_name",
-        f"stack({len(df.columns)}, {stack}) AS (column_name, nulls, distinct_values)",
-        "_rows AS rows",
-    ).select("table_name", "column_name", F.col("rows").cast("bigint"),
-             F.col("nulls").cast("bigint"), F.col("distinct_values").cast("bigint"))
+    def of_column(name: str) -> DataFrame:
+        value = F.col(f"`{name}`")
+        counts = df.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        return counts.agg(total(F.col("n")).alias("rows"), total(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                          F.count("value").alias("distinct_values")).select(
+            F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionByName, [of_column(c) for c in df.columns])
