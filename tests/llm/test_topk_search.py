@@ -48,3 +48,10 @@ def test_vectors_with_missing_parts_are_unusable(spark):
 
 def test_empty_table(spark):
     assert search(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).collect() == []
+
+
+def test_blocks_of_queries_are_not_broadcast(spark):
+    rows = spark.range(300).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1).cast("long")).alias("vector"))
+    found = search(rows, F.col("vec_id") % 100 == 0)
+    assert len(found.collect()) == 30
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

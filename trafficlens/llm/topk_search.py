@@ -122,7 +122,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     groups = groups.withColumn("place", F.pmod(F.xxhash64("group"), F.lit(places)))
     queries = queries.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1)))).withColumn(
         "place", F.col("place").cast("long"))
-    pairs = groups.join(queries, ["dim", "place"]).select("query_ids", "queries", "ids", "vectors")
+    # Copies for every place are far larger than the stored queries, by which Spark would choose a broadcast.
+    pairs = groups.join(queries.hint("merge"), ["dim", "place"]).select("query_ids", "queries", "ids", "vectors")
     best = pairs.mapInArrow(partial(_search_groups, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
