@@ -66,3 +66,16 @@ def test_scores_beyond_64_bits_are_refused(spark):
 
 def test_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def test_tiles_of_anchors_are_not_broadcast(spark, monkeypatch):
+    plans, store = [], module.materialize
+
+    def stored(df, name):
+        if name == "heaps":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(module, "materialize", stored)
+    hard_negatives(spark.createDataFrame([(i, i % 2, [i, 1]) for i in range(100)], SCHEMA), F.col("vec_id") % 50 == 0).collect()
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)

@@ -139,6 +139,8 @@ def _best(anchors: DataFrame, tiles: DataFrame, places: int, k: int, positives:
     own = own.withColumnRenamed("kinds", "anchor_kinds").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
     meet = F.arrays_overlap("anchor_kinds", "kinds") if positives else (
         (F.size("anchor_kinds") > 1) | (F.size("kinds") > 1) | (F.col("anchor_kinds")[0] != F.col("kinds")[0]))
+    # Copies for every place are far larger than the stored anchors, by which Spark would choose a broadcast.
+    own = own.hint("merge")
     # A pair of tiles is large, so Python gets few of them at a time.
     with settings(tiles.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
         heaps = materialize(own.join(tiles, ["dim", "place"]).where(meet).drop("kinds", "anchor_kinds", "dim", "place")
