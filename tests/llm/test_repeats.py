@@ -1,6 +1,9 @@
 """Near duplicates and repeated passages against brute force on made-up texts with odd rows."""
 import hashlib
 import random
+from functools import partial
+
+import numpy as np
 
 from trafficlens.llm import jaccard_join
 from trafficlens.llm.jaccard_join import near_duplicates, one_of_each
@@ -57,6 +60,31 @@ def test_copies_that_only_resemble_their_original(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == want
 
 
+def test_texts_that_share_a_passage_send_few_elements_and_are_not_compared(spark):
+    """Made-up texts of which a fifth is one common passage, and one pair of near copies."""
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(n, " ".join(passage + [f"d{n}w{i}" for i in range(240)]), "x") for n in range(50)]
+    rows.append((50, rows[7][1] + " more", "x"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sets = [jaccard_join.shingle_set(text.encode()) for _, text, _ in rows]
+    sent = docs.select("text").mapInArrow(jaccard_join._prefix_batches, "element long, node long, others array<long>").count()
+    assert sent < 0.32 * sum(map(len, sets))
+    nodes = docs.select("text").mapInArrow(partial(jaccard_join._set_batches, with_elements=False), "n_shingles long, node long")
+    holders = jaccard_join.key_holders(docs, nodes).collect()
+    assert {7, 50} == {n for n, s in enumerate(sets) if any(jaccard_join._node(s) in r.nodes for r in holders)}
+    assert [r.component_id for r in near_duplicates(docs).orderBy("doc_id").collect()] == [*range(50), 7]
+
+
+def test_bit_maps_never_rule_out_a_link():
+    draw = np.random.default_rng(5)
+    for n in [*range(2, 70), 127, 128, 129, 1000]:
+        x = np.unique(draw.integers(0, 1 << 63, n, np.uint64))
+        for lacking in {0, n // 10, n // 5}:
+            y = np.unique(np.concatenate([x[lacking:], draw.integers(0, 1 << 63, draw.integers(0, n // 8 + 1), np.uint64)]))
+            near = jaccard_join.may_link(*(np.frombuffer(jaccard_join.parity(s), np.uint8) for s in (x, y)), len(x) + len(y))
+            assert near or not jaccard_join.linked(x, y)
+
+
 def test_repeated_passages_match_brute_force(spark):
     seen, want = set(), {}
     for i, text in texts():

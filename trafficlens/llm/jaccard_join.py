@@ -1,14 +1,14 @@
-"""Near-duplicate documents: a Jaccard join of word shingle sets by PartEnum signatures.
+"""Near-duplicate documents: an exact Jaccard join of word shingle sets by shared prefixes.
 
-Sets of similar size share a size band. For each band the feature domain (64-bit shingle hashes) is
-cut into more ranges than two linked sets can have differing elements, so some range holds the same
-elements in both, and its signature is the same. Very small sets enumerate subsets instead: a set's
-signature equals that of a larger set without its extra elements. Candidates from shared signatures
-are checked exactly, by the size of the sets' intersection.
+A set's prefix is its lowest shingle hashes, somewhat more of them than a linked set can lack. Two
+linked sets therefore share several prefix elements, and a set that shares fewer than that with all
+others together has no links. Most sets end there. Of the shared elements of the others the crowded
+are kept as keys, as many as ensure that linked sets have a common key.
 
-First each set meets only one hub of every signature, which joins most groups cheaply. Sets that
-stay apart although they share some of their rarest elements are then compared in full, in blocks:
-linked sets always share one of those, so no link between two components is missed.
+Sets with a common key are compared: first by a short parity bit map, which bounds how much they
+differ, then by the size of their intersection. Where very many sets have a key, each first meets
+only two hubs, which joins most such groups cheaply. Sets of such a group that stay apart are then
+compared in blocks, so no link between two components is missed.
 
 Documents with equal sets are one node from the start, so copies are never paired with each other.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +32,15 @@ from trafficlens.sources.tables import read_table
 SHINGLE = 5
 # Links need 100 * intersection >= PERCENT * union. The bounds below follow from it.
 PERCENT = 80
-BUCKETS = 1 << 20  # counters that tell rare elements from common ones
+CROWD = 100  # keys of more sets than this do not pair all of them
+PAIRS = 1 << 18  # about how many pairs leave in one batch
 BLOCK_SETS, BLOCK_ELEMENTS = 1000, 1 << 18  # about what one side of a block comparison holds
 COLUMNS = 4096  # of the matrix that bounds intersections
-SMALL = 8  # up to this size a set differs from a linked larger one only by what that one adds
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                     0xA0761D6478BD642F], np.uint64)
 
 
-def _bands() -> np.ndarray:
-    """Largest set size of each band; a linked set is at most one band away."""
-    top = [SMALL]
-    while top[-1] < 1 << 40:
-        top.append(top[-1] * 100 // PERCENT)
-    return np.array(top)
-
-
-BANDS = _bands()
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection that spreads 64-bit numbers evenly."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -73,43 +61,34 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def _key(sums: np.ndarray, part: np.ndarray | int, tag: int) -> np.ndarray:
-    place = np.array([tag], np.uint64) * FACTORS[1] + np.atleast_1d(part).astype(np.uint64) * FACTORS[2]
-    return mixed(sums ^ mixed(place))
+def prefix(elements: np.ndarray) -> np.ndarray:
+    """The lowest elements of a sorted set: as many as a linked set can lack, a tenth of the set, and one."""
+    n = len(elements)
+    return elements[:n * (100 - PERCENT) // 100 + n // 10 + 1]
 
 
-def signatures(elements: np.ndarray) -> np.ndarray:
-    """Signatures of a sorted set; any two different linked sets share at least one."""
-    n = len(elements)
-    out = []
-    if n <= SMALL + 2:
-        values = mixed(elements)
-        whole = values.sum(dtype=np.uint64, keepdims=True)
-        if n <= SMALL:
-            out.append(_key(whole, n, 0))
-        if n <= SMALL + 1:
-            out.append(_key(whole - values, n - 1, 0))
-        else:
-            out.append(_key(whole - np.array([*combinations(values, 2)]).sum(axis=1), SMALL, 0))
-    if n <= SMALL:
-        return np.concatenate(out)
-    band = int(np.searchsorted(BANDS, n))
-    # A pair meets in the band of its smaller set, whose size bounds how much the two differ.
-    for tag in (band, band - 1) if band > 1 else (band,):
-        differing = int(BANDS[tag]) * (100 - PERCENT) // PERCENT
-        spare = differing // 10
-        parts = differing + 1 + spare
-        # Agreement on empty ranges proves nothing. A set with more empty ranges than spare ones
-        # also uses the next partition of the domain, until one fills enough ranges; a linked set
-        # has stopped no earlier than the first of the two that does.
-        for level in range(64):
-            values = elements if not level else np.sort(mixed(elements + np.uint64(level)))
-            part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            out.append(_key(np.add.reduceat(mixed(values), starts), part[starts], tag * 64 + level))
-            if parts - len(starts) <= spare:
-                break
-    return np.concatenate(out)
+# How many prefix elements a set of n_shingles has in common with any set it links to, at least: the
+# tenth and one of the smallest set that can link to it.
+COMMON = f"(n_shingles * {PERCENT} + 99) div 1000 + 1"
+
+
+def parity(elements: np.ndarray) -> np.ndarray:
+    """A bit map of about one bit per element: whether an odd number of elements falls on the bit."""
+    bits = 1 << max(6, (len(elements) - 1).bit_length())
+    places = (elements & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little")
+
+
+def may_link(x: np.ndarray, y: np.ndarray, elements: int) -> bool:
+    """Whether sets with these bit maps, of so many elements together, can overlap enough.
+
+    The longer map is folded to the length of the other. Each bit that differs then stands for at
+    least one element that only one of the sets has.
+    """
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return (100 + PERCENT) * int(np.bitwise_count(x ^ y).sum()) <= (100 - PERCENT) * elements
 
 
 def _node(elements: np.ndarray) -> int:
@@ -117,44 +96,57 @@ def _node(elements: np.ndarray) -> int:
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch], with_elements: bool) -> Iterator[pa.RecordBatch]:
-    """Replace the text in the first column by the number of shingles, the set's node, and its elements."""
+    """Replace the text in the first column by the number of shingles, the set's node, its elements and bit map."""
     for rows in batches:
         sets = [shingle_set(text) for text in text_bytes(rows.column(0))]
         columns = {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                    "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64())}
         if with_elements:
             columns["elements"] = pa.array([s.tobytes() for s in sets], pa.binary())
+            columns["parity"] = pa.array([parity(s).tobytes() for s in sets], pa.binary())
         yield pa.RecordBatch.from_arrays([*rows.columns[1:], *columns.values()],
                                          names=[*rows.schema.names[1:], *columns])
 
 
-def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures with their node. What a batch can pair itself leaves as pairs (``hub`` set).
-
-    Of the nodes that share a signature one goes on to meet those of other batches, so a signature
-    that very many documents have is sent once per batch.
-    """
+def _prefix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Prefix elements, each once per batch with a node that has it and the batch's other nodes that do."""
     for rows in batches:
-        sets = {_node(s): s for text in text_bytes(rows.column(0)) if len(s := shingle_set(text))}
-        if not sets:
+        prefixes = {_node(s): prefix(s).copy() for text in text_bytes(rows.column(0)) if len(s := shingle_set(text))}
+        if not prefixes:
             continue
-        nodes = sorted(sets)
-        found = [np.unique(signatures(sets[node])) for node in nodes]
-        signature = np.concatenate(found)
-        node = np.repeat(np.array(nodes, np.int64), [len(f) for f in found])
-        order = np.argsort(signature, kind="stable")  # nodes ascend within a signature
-        signature, node = signature[order].view(np.int64), node[order]
-        starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
-        ends = np.append(starts[1:], len(signature)) - 1
-        hubs = node[np.where(signature[starts] & 1, ends, starts)]
-        hub = np.repeat(hubs, ends - starts + 1)
-        others = np.flatnonzero(hub != node)
-        pairs = np.unique(np.stack([node[others], hub[others]]), axis=1)
-        spread = mixed((pairs[0] ^ pairs[1]).view(np.uint64)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([signature[starts], spread])), pa.array(np.concatenate([hubs, pairs[0]])),
-             pa.array(np.concatenate([hubs, pairs[1]]), mask=np.arange(len(hubs) + pairs.shape[1]) < len(hubs))],
-            names=["signature", "node", "hub"])
+        element = np.concatenate([*prefixes.values()])
+        node = np.repeat(np.array([*prefixes], np.int64), [len(p) for p in prefixes.values()])
+        order = np.argsort(element)
+        element, node = element[order].view(np.int64), node[order]
+        first = np.concatenate([[True], element[1:] != element[:-1]])
+        starts = np.flatnonzero(first)
+        ends = np.cumsum(~first)[np.append(starts[1:], len(element)) - 1]
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(node[~first]), mask=pa.array(offsets[1:] == offsets[:-1]))
+        yield pa.RecordBatch.from_arrays([pa.array(element[starts]), pa.array(node[starts]), others],
+                                         names=["element", "node", "others"])
+
+
+def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of the nodes in each ascending list; in long lists only those with the first or last node."""
+    found, n = [np.empty((2, 0), np.int64)], 0
+
+    def batch() -> pa.RecordBatch:
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    for rows in batches:
+        for nodes in rows.column("nodes"):
+            x = nodes.values.to_numpy()
+            if len(x) <= CROWD:
+                found.append(x[np.stack(np.triu_indices(len(x), 1))])
+            else:
+                found += [np.stack([np.full(len(x) - 1, x[0]), x[1:]]), np.stack([x[:-1], np.full(len(x) - 1, x[-1])])]
+            n += found[-1].shape[1]
+            if n > PAIRS:
+                yield batch()
+                found, n = found[:1], 0
+    yield batch()
 
 
 def linked(x: np.ndarray, y: np.ndarray) -> bool:
@@ -171,50 +163,48 @@ def _linked_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(docs: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a < b``) that share a signature, each node with one hub of the signature.
-
-    The hub is the smallest node for even signatures and the largest for odd ones, so pairs stay in
-    proportion to the documents. Every node that has a link is in some pair, though not always with
-    the nodes it links to; :func:`missed_links` finds those.
-    """
-    rows = docs.select("text").mapInArrow(_signature_batches, "signature long, node long, hub long")
-    same = Window.partitionBy("signature")
-    hub = F.coalesce("hub", F.when(F.col("signature") % 2 == 0, F.min("node").over(same))
-                     .otherwise(F.max("node").over(same)))
-    pairs = rows.select("node", hub.alias("hub")).where("node != hub")
-    return materialize(pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-                       .distinct(), "pairs")
-
-
-def _bucket(elements: np.ndarray) -> np.ndarray:
-    return (elements >> np.uint64(44)).astype(np.int64)
-
-
-def _bucket_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many sets have elements in each bucket."""
-    counts = np.zeros(BUCKETS, np.int64)
+def _near_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose bit maps allow enough overlap."""
     for rows in batches:
-        for elements in rows.column("elements"):
-            counts[_bucket(np.frombuffer(elements.as_py(), np.uint64))] += 1
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+        keep = [may_link(np.frombuffer(x.as_py(), np.uint8), np.frombuffer(y.as_py(), np.uint8), n)
+                for x, y, n in zip(rows.column("x"), rows.column("y"), rows.column("n").to_pylist())]
+        yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest elements of each set, one more than a linked set can lack, without those nobody shares."""
-    for rows in batches:
-        found = []
-        for elements in rows.column("elements"):
-            x = np.frombuffer(elements.as_py(), np.uint64)
-            n = counts[_bucket(x)]
-            first = np.lexsort((x, n))[:len(x) * (100 - PERCENT) // 100 + 1]
-            found.append(x[first[n[first] > 1]])
-        at = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(found).view(np.int64)), *(rows.column(c).take(pa.array(at)) for c in ("node", "root"))],
-            names=["element", "node", "root"]) if found else pa.RecordBatch.from_pydict(
-                {"element": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
+def key_holders(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``nodes``: the different ascending lists of two or more nodes that have some key.
+
+    Any two linked nodes are together in a list. ``sets`` has the ``n_shingles`` of each node.
+    """
+    same = Window.partitionBy("element")
+    shared = (docs.select("text").mapInArrow(_prefix_batches, "element long, node long, others array<long>")
+              .select("*", F.sum(1 + F.coalesce(F.array_size("others"), F.lit(0))).over(same).alias("holders"),
+                      (F.min("node").over(same) != F.max("node").over(same)).alias("apart"),
+                      F.count("others").over(same).alias("together"))
+              .where("apart OR together > 0")
+              .select("element", "holders", F.explode(F.concat(F.array("node"), F.coalesce("others", F.array().cast("array<long>"))))
+                      .alias("node")))
+    sizes = sets.where("node IS NOT NULL").groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
+    # Elements come in one order for all sets, the rarest first. Without the last ones, fewer than
+    # linked sets have in common, they still have one in common.
+    keys = (shared.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("holders", "element"))).alias("found"))
+            .join(sizes, "node").withColumn("spare", F.size("found") - F.expr(COMMON)).where("spare >= 0")
+            .select("node", F.explode(F.expr("slice(found.element, 1, int(spare) + 1)")).alias("element")))
+    return materialize(keys.groupBy("element").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+                       .where(F.size("nodes") > 1).select("nodes").distinct(), "holders")
+
+
+def linked_pairs(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) of nodes whose sets link."""
+    def side(node: str, column: str, value: str, *more) -> DataFrame:
+        return elements.select(F.col("node").alias(node), F.col(column).alias(value), *more)
+
+    size = F.col("n_shingles")
+    near = (pairs.join(side("a", "parity", "x", size.alias("m")), "a").join(side("b", "parity", "y", size.alias("n")), "b")
+            .where(f"100 * least(m, n) >= {PERCENT} * greatest(m, n)").select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n")))
+    near = materialize(near.mapInArrow(_near_batches, "a long, b long"), "near")
+    return materialize(near.join(side("a", "elements", "x"), "a").join(side("b", "elements", "y"), "b")
+                       .mapInArrow(_linked_batches, "a long, b long"), "links")
 
 
 def _block_links(rows: pa.Table) -> pa.Table:
@@ -243,27 +233,24 @@ def _block_links(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def missed_links(elements: DataFrame, roots: DataFrame) -> DataFrame | None:
+def missed_links(holders: DataFrame, elements: DataFrame, roots: DataFrame) -> DataFrame | None:
     """Links (``a``, ``b``) that join all components of ``roots`` between which any link exists.
 
-    ``elements`` holds the sets by node. Of two linked sets, ordered alike by rarity, the rarest
-    elements of one include one of the other's. Sets that share such an element across components
-    form crowds, and each crowd is compared block by block. None if there is no crowd.
+    ``elements`` holds the sets by node. Only nodes of long lists of ``holders`` were not all paired.
+    Where such a list reaches across components its nodes form a crowd, with those of other lists
+    that share a node, and each crowd is compared block by block. None if there is no crowd.
     """
-    counts = np.zeros(BUCKETS, np.int64)
-    used = elements.select("elements").mapInArrow(_bucket_batches, "bucket long, n long").groupBy("bucket").agg(
-        F.sum("n").alias("n")).where("n > 1").toArrow()
-    counts[used["bucket"].to_numpy()] = used["n"].to_numpy()
     sets = elements.join(broadcast_if_small(roots), "node", "left").select(
         "node", F.coalesce("root", "node").alias("root"), "elements")
-    rarest = materialize(sets.mapInArrow(partial(_rarest_batches, counts=counts), "element long, node long, root long"),
-                         "rarest")
-    shared = materialize(rarest.groupBy("element").agg(F.min("node").alias("hub"), F.min("root").alias("low"),
+    lists = holders.where(F.size("nodes") > CROWD).select(F.xxhash64("nodes").alias("element"), F.explode("nodes").alias("node"))
+    crowded = materialize(lists.join(broadcast_if_small(roots), "node", "left").select(
+        "element", "node", F.coalesce("root", "node").alias("root")), "crowded")
+    shared = materialize(crowded.groupBy("element").agg(F.min("node").alias("hub"), F.min("root").alias("low"),
                                                        F.max("root").alias("high"))
                          .where("low < high").select("element", "hub"), "shared")
     if shared.isEmpty():
         return None
-    crowds = components(rarest.join(broadcast_if_small(shared), "element")
+    crowds = components(crowded.join(broadcast_if_small(shared), "element")
                         .select(F.col("node").alias("a"), F.col("hub").alias("b")))
     crowds = crowds.select("node", F.col("root").alias("crowd"))
     sizes = elements.select("node", "n_shingles").join(broadcast_if_small(crowds), "node").groupBy("crowd").agg(F.ceil(
@@ -289,19 +276,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = materialize(rows.mapInArrow(partial(_set_batches, with_elements=False),
                        f"doc_id {kind}, _file string, _row long, n_shingles long, node long"), "sets")
-    pairs = candidate_pairs(docs)
+    holders = key_holders(docs, sets)
 
-    # Only sets in some pair are built again for the exact check, each from one of its documents.
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    # Only sets with a common key are built again for the comparison, each from one of its documents.
+    wanted = holders.select(F.explode("nodes").alias("node")).distinct()
     places = materialize(sets.join(wanted, "node").groupBy("node").agg(F.min(F.struct(*LOCATOR)).alias("p"))
                          .select("p.*"), "places")
     elements = materialize(rows.join(broadcast_if_small(places), list(LOCATOR)).select("text").mapInArrow(
-        partial(_set_batches, with_elements=True), "n_shingles long, node long, elements binary"), "elements")
-    x = elements.select(F.col("node").alias("a"), F.col("elements").alias("x"))
-    y = elements.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-    links = materialize(pairs.join(x, "a").join(y, "b").mapInArrow(_linked_batches, "a long, b long"), "links")
+        partial(_set_batches, with_elements=True), "n_shingles long, node long, elements binary, parity binary"), "elements")
+    pairs = materialize(holders.mapInArrow(_pair_batches, "a long, b long").distinct(), "pairs")
+    links = linked_pairs(pairs, elements)
     roots = components(links)
-    if (missed := missed_links(elements, roots)) is not None:
+    if (missed := missed_links(holders, elements, roots)) is not None:
         roots = components(links.unionByName(missed))
 
     sets = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
