@@ -4,6 +4,7 @@ import random
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 
 from trafficlens.llm import jaccard_join
 from trafficlens.llm.jaccard_join import near_duplicates, one_of_each
@@ -103,3 +104,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert one_of_each(empty).collect() == []
     assert without_repeats(empty).collect() == []
+
+
+def test_prefix_elements_leave_in_batches_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PREFIX_ELEMENTS", 100)
+    rows = pa.RecordBatch.from_pydict({"text": [text for _, text in texts()]}, pa.schema({"text": pa.string()}))
+    found, sizes = set(), []
+    for batch in jaccard_join._prefix_batches(iter([rows])):
+        held = [(r["element"], node) for r in batch.to_pylist() for node in [r["node"], *(r["others"] or [])]]
+        found.update(held)
+        sizes.append(len(held))
+    sets = [s for _, text in texts() if len(s := jaccard_join.shingle_set((text or "").encode()))]
+    assert found == {(e, jaccard_join._node(s)) for s in sets for e in jaccard_join.prefix(s).view(np.int64).tolist()}
+    assert max(sizes) <= 100 + max(len(jaccard_join.prefix(s)) for s in sets)

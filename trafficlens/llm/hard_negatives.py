@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.llm.shared import settings
+from trafficlens.session import settings
 from trafficlens.sources.store import materialize
 
 ANCHORS, CANDIDATES = 1024, 8192  # rows that meet at once

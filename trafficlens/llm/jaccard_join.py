@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from trafficlens.llm.components import components
 from trafficlens.llm.shared import LOCATOR, broadcast_if_small, file_backed, located, text_bytes
+from trafficlens.session import settings
 from trafficlens.sources.store import materialize
 from trafficlens.sources.tables import read_table
 
@@ -34,6 +35,8 @@ SHINGLE = 5
 PERCENT = 80
 CROWD = 100  # keys of more sets than this do not pair all of them
 PAIRS = 1 << 18  # about how many pairs leave in one batch
+ROWS = 1000  # texts or sets that a task passes to Python at once
+PREFIX_ELEMENTS = 1 << 20  # about how many prefix elements leave in one batch
 BLOCK_SETS, BLOCK_ELEMENTS = 1000, 1 << 18  # about what one side of a block comparison holds
 COLUMNS = 4096  # of the matrix that bounds intersections
 
@@ -110,10 +113,9 @@ def _set_batches(batches: Iterator[pa.RecordBatch], with_elements: bool) -> Iter
 
 def _prefix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Prefix elements, each once per batch with a node that has it and the batch's other nodes that do."""
-    for rows in batches:
-        prefixes = {_node(s): prefix(s).copy() for text in text_bytes(rows.column(0)) if len(s := shingle_set(text))}
-        if not prefixes:
-            continue
+    prefixes, n = {}, 0
+
+    def batch() -> pa.RecordBatch:
         element = np.concatenate([*prefixes.values()])
         node = np.repeat(np.array([*prefixes], np.int64), [len(p) for p in prefixes.values()])
         order = np.argsort(element)
@@ -123,8 +125,19 @@ def _prefix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ends = np.cumsum(~first)[np.append(starts[1:], len(element)) - 1]
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(node[~first]), mask=pa.array(offsets[1:] == offsets[:-1]))
-        yield pa.RecordBatch.from_arrays([pa.array(element[starts]), pa.array(node[starts]), others],
-                                         names=["element", "node", "others"])
+        return pa.RecordBatch.from_arrays([pa.array(element[starts]), pa.array(node[starts]), others],
+                                          names=["element", "node", "others"])
+
+    for rows in batches:
+        for text in text_bytes(rows.column(0)):
+            if len(s := shingle_set(text)) and (node := _node(s)) not in prefixes:
+                prefixes[node] = prefix(s).copy()
+                n += len(prefixes[node])
+            if n > PREFIX_ELEMENTS:
+                yield batch()
+                prefixes, n = {}, 0
+    if prefixes:
+        yield batch()
 
 
 def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,31 +284,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without words link with nothing and form their own component. Rows without an id take part and
     get the component's id, null if no row in it has one. An empty table gives no rows.
     """
-    docs = file_backed(docs)
-    rows = located(docs.select("text", "doc_id"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = materialize(rows.mapInArrow(partial(_set_batches, with_elements=False),
-                       f"doc_id {kind}, _file string, _row long, n_shingles long, node long"), "sets")
-    holders = key_holders(docs, sets)
-
-    # Only sets with a common key are built again for the comparison, each from one of its documents.
-    wanted = holders.select(F.explode("nodes").alias("node")).distinct()
-    places = materialize(sets.join(wanted, "node").groupBy("node").agg(F.min(F.struct(*LOCATOR)).alias("p"))
-                         .select("p.*"), "places")
-    elements = materialize(rows.join(broadcast_if_small(places), list(LOCATOR)).select("text").mapInArrow(
-        partial(_set_batches, with_elements=True), "n_shingles long, node long, elements binary, parity binary"), "elements")
-    pairs = materialize(holders.mapInArrow(_pair_batches, "a long, b long").distinct(), "pairs")
-    links = linked_pairs(pairs, elements)
-    roots = components(links)
-    if (missed := missed_links(holders, elements, roots)) is not None:
-        roots = components(links.unionByName(missed))
-
-    sets = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = materialize(sets.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest")),
-                           "smallest")
-    return sets.join(smallest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
-        .alias("component_id"), *LOCATOR)
+    # A text's set takes more memory than the text, so few are in hand at a time.
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(ROWS)}):
+        docs = file_backed(docs)
+        rows = located(docs.select("text", "doc_id"))
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        sets = materialize(rows.mapInArrow(partial(_set_batches, with_elements=False),
+                           f"doc_id {kind}, _file string, _row long, n_shingles long, node long"), "sets")
+        holders = key_holders(docs, sets)
+
+        # Only sets with a common key are built again for the comparison, each from one of its documents.
+        wanted = holders.select(F.explode("nodes").alias("node")).distinct()
+        places = materialize(sets.join(wanted, "node").groupBy("node").agg(F.min(F.struct(*LOCATOR)).alias("p"))
+                             .select("p.*"), "places")
+        elements = materialize(rows.join(broadcast_if_small(places), list(LOCATOR)).select("text").mapInArrow(
+            partial(_set_batches, with_elements=True), "n_shingles long, node long, elements binary, parity binary"), "elements")
+        pairs = materialize(holders.mapInArrow(_pair_batches, "a long, b long").distinct(), "pairs")
+        links = linked_pairs(pairs, elements)
+        roots = components(links)
+        if (missed := missed_links(holders, elements, roots)) is not None:
+            roots = components(links.unionByName(missed))
+
+        sets = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        smallest = materialize(sets.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest")),
+                               "smallest")
+        return sets.join(smallest, "root", "left").select(
+            "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
+            .alias("component_id"), *LOCATOR)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

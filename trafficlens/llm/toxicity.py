@@ -40,7 +40,6 @@ class Model(NamedTuple):
     weights: dict[bytes, float]
 
 
-@lru_cache(maxsize=1 << 17)
 def features(word: bytes) -> tuple[bytes, ...]:
     """The word and its beginnings of 4 to 7 bytes, which stand for inflected and compound forms."""
     return word, *[word[:k] + b"*" for k in range(4, min(8, len(word)))]
@@ -49,8 +48,9 @@ def features(word: bytes) -> tuple[bytes, ...]:
 def telling(texts: list[bytes], toxic: np.ndarray, significance: float = 4.0) -> dict[bytes, float]:
     """Features that occur in toxic documents more, or less, than chance explains, with their log odds."""
     seen, bad = Counter(), Counter()
+    known_features = lru_cache(maxsize=1 << 17)(features)
     for text, y in zip(texts, toxic):
-        found = set().union(*map(features, set(text.translate(WORDS).split())))
+        found = set().union(*map(known_features, set(text.translate(WORDS).split())))
         seen.update(found)
         if y:
             bad.update(found)
@@ -75,11 +75,12 @@ def fit(texts: list[bytes], toxic: list[int], steps: int = 150, rate: float = 0.
         return Model(5.0 if y.any() else -20.0, {})
     start = telling(texts, y)
     index = {f: i for i, f in enumerate(start)}
+    known_features = lru_cache(maxsize=1 << 17)(features)
     feature, sentence, document = [], [], []
     for d, text in enumerate(texts):
         for words in text.translate(WORDS).split(b"\n"):
             if found := set(words.split()):
-                known = [index[f] for w in found for f in features(w) if f in index]
+                known = [index[f] for w in found for f in known_features(w) if f in index]
                 feature += known
                 sentence += [len(document)] * len(known)
                 document.append(d)

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.shared import broadcast_if_small, settings
+from trafficlens.llm.shared import broadcast_if_small
+from trafficlens.session import settings
 from trafficlens.sources.store import materialize
 
 # Header lines by version: addresses and types may hold spaces, the fields around them may not.
