@@ -79,3 +79,10 @@ def test_bucketed_table_declares_its_layout(spark):
     assert out.count() == 100
     plan = out.groupBy("imsi").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan or "hashpartitioning(imsi" not in plan
+
+
+def test_buckets_are_written_without_sorting_the_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    df = spark.createDataFrame([(str(-i % 7), i) for i in range(100)], "imsi string, v int").coalesce(1)
+    store.replace(df, "b", bucket_by="imsi", buckets=1, dealt=True)
+    assert [r.v for r in store.read_files("b").collect()] == list(range(100))
