@@ -32,6 +32,12 @@ def test_number_rows_with_limit_keeps_the_first_rows(spark):
     assert sorted(r.recno for r in got) == list(range(1, 121))
 
 
+def test_numbered_rows_are_not_shuffled_after_they_are_stored(spark):
+    df = spark.createDataFrame(rows_with_hot_copies(), "k string, n int, t string")
+    plan = number_rows(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the ranges' sizes
+
+
 def test_cap_rows_is_a_stable_sub_multiset(spark):
     rows = rows_with_hot_copies()
     df = spark.createDataFrame(rows, "k string, n int, t string")

@@ -1,11 +1,10 @@
 """Global row numbering and deterministic row caps without a single-partition step.
 
-An unpartitioned window or a mid-plan ``limit`` collapses the data into one task. Here
-identical rows are first collapsed into one row with a multiplicity (map-side), the
-distinct rows are range-partitioned on the full sort key, each range is numbered
-locally, and the ranges' sizes give running offsets (one row per range). Groups of copies
-are expanded at the end in chunks spread over tasks, so a group holding a large share
-of the rows never lands in one task.
+An unpartitioned window or a mid-plan ``limit`` collapses the data into one task. Here the
+rows are range-partitioned on the full sort key and sorted inside each range, so a row's place
+in its range is known as it is stored, and the ranges' sizes give running offsets (one row per
+range). The rows are shuffled once. Identical rows can lie in several ranges, so a row that is
+repeated very often never fills one task.
 """
 
 from __future__ import annotations
@@ -30,39 +29,26 @@ def number_rows(df: DataFrame, order_by: Sequence = (), name: str = "recno", lim
 
     Sorting is ascending with NULLs first; text compares by code point. Rows equal in every
     column take consecutive numbers in any order. With ``limit``, only rows numbered up to
-    ``limit`` are returned (a deterministic cap).
+    ``limit`` are returned (a deterministic cap). Identical rows are kept together or parted in
+    chunks of ``chunk_rows`` input rows.
     """
-    spark = df.sparkSession
     cols = df.columns
     named = [c for c in order_by if isinstance(c, str)]
     keys = [_asc(c) for c in order_by] + [_asc(c) for c in cols if c not in named]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    ranged = materialize(grouped.repartitionByRange(n_parts, *keys)
-                         .withColumn("_pid", F.spark_partition_id()), "ranged")
-    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_end", F.sum("_m").over(within))
-    sizes = ranged.groupBy("_pid").agg(F.sum("_m").alias("_size"))
+    # The id that Spark gives a row holds its partition above bit 33 and its place in it below.
+    chunked = df.withColumn("_chunk", F.floor(F.monotonically_increasing_id() / chunk_rows))
+    ranged = materialize(chunked.repartitionByRange(n_parts, *keys, "_chunk").sortWithinPartitions(*keys)
+                         .select(*cols, F.monotonically_increasing_id().alias("_id")), "ranged")
+    placed = ranged.select(*cols, F.shiftright("_id", 33).alias("_pid"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_at"))
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range partition, so this small window and broadcast are bounded.
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_pid", "inner").withColumn(
-        "_start", F.col("_offset") + F.col("_end") - F.col("_m") + 1)
-    if limit is not None:
-        numbered = numbered.filter(F.col("_start") <= limit).withColumn(
-            "_m", F.least(F.col("_m"), F.lit(limit) - F.col("_start") + 1))
-
-    single = numbered.filter(F.col("_m") == 1).select(F.col("_start").cast("bigint").alias(name), *cols)
-    multi = numbered.filter(F.col("_m") > 1)
-    chunks = multi.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_m") / chunk_rows).cast("bigint") - 1)))
-    chunks = chunks.withColumn("_cstart", F.col("_start") + F.col("_chunk") * chunk_rows).withColumn(
-        "_copies", F.least(F.lit(chunk_rows), F.col("_m") - F.col("_chunk") * chunk_rows))
-    spread = chunks.repartition("_cstart")
-    expanded = spread.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_copies").cast("bigint") - 1)))
-    copies = expanded.select((F.col("_cstart") + F.col("_i")).cast("bigint").alias(name), *cols)
-    return single.unionByName(copies)
+    numbered = placed.join(F.broadcast(offsets), "_pid").select(
+        (F.col("_offset") + F.col("_at") + 1).cast("bigint").alias(name), *cols)
+    return numbered if limit is None else numbered.filter(F.col(name) <= limit)
 
 
 def cap_rows(df: DataFrame, n: int, partitions: int | None = None) -> DataFrame:
