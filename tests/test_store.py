@@ -2,6 +2,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from trafficlens.sources.store import TableStore, add_report, folder_key, work_dir
 
@@ -86,3 +87,14 @@ def test_buckets_are_written_without_sorting_the_rows(spark):
     df = spark.createDataFrame([(str(-i % 7), i) for i in range(100)], "imsi string, v int").coalesce(1)
     store.replace(df, "b", bucket_by="imsi", buckets=1, dealt=True)
     assert [r.v for r in store.read_files("b").collect()] == list(range(100))
+
+
+def test_partitions_are_written_with_their_files_open_together(spark, monkeypatch):
+    """Otherwise Spark sorts the rows by partition before it writes them."""
+    files, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: (
+        files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))), write(*args)))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for _ in range(2):
+        assert store.replace_partitions(spark.range(20).selectExpr("id % 3 AS day", "id"), "days", "day", [0, 1, 2]).count() == 20
+    assert len(files) == 2 and min(files) >= 3
