@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,15 @@ def test_dense_formula_agrees(spark):
         test = spark.createDataFrame([("t", "b"), ("t", "c")], "imsi string, token string")
         got = [r for r in nb_class_scores(test, nb_train(nb_counts(tokens(spark)))).collect() if r.category == cat]
         assert got[0].loglik == pytest.approx(dense, abs=1e-12)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_class_sums_are_not_shuffled_apart_from_their_tokens(spark):
+    model = nb_train(nb_counts(tokens(spark)))
+    test = spark.createDataFrame([("9", "unseen"), ("8", "a"), ("8", "a")], "imsi string, token string")
+    scores = nb_class_scores(test, model)
+    assert not re.search(r"Exchange hashpartitioning\(imsi#\d+, category#", plan_of(scores))
+    assert {(r.imsi, r.category) for r in scores.collect()} == {(d, r.category) for d in "89" for r in model.select("category").collect()}

@@ -80,7 +80,7 @@ def out_of_fold_predictions(matched: DataFrame, folds: int = 5, alpha: float = 1
     each subscriber by the model that learned from the other folds only."""
     rows = matched.withColumn("fold", numeric_remainder("imsi", folds)).filter(F.col("fold").isNotNull())
     presence = materialize(tokenize(rows, ["imsi", LABEL, "fold"]).distinct(), "presence")
-    model = nb_train(counts_without_fold(presence, "fold", folds), alpha, by=["fold"])
+    model = materialize(nb_train(counts_without_fold(presence, "fold", folds), alpha, by=["fold"]), "fold_models")
     return rows, nb_predict(presence.select("fold", "imsi", "token"), model, by=["fold"])
 
 
