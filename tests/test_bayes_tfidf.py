@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.operators.bayes import nb_class_scores, nb_counts, nb_predict, nb_train
 from trafficlens.operators.features import term_frequency, tf_idf
+from trafficlens.operators.reports import top_weight_rows
 
 DOCS = [("d1", "Human", "a"), ("d1", "Human", "a"), ("d1", "Human", "b"),
         ("d2", "Human", "a"), ("d3", "M2M", "b"), ("d3", "M2M", "c")]
@@ -79,3 +80,10 @@ def test_class_sums_are_not_shuffled_apart_from_their_tokens(spark):
     scores = nb_class_scores(test, model)
     assert not re.search(r"Exchange hashpartitioning\(imsi#\d+, category#", plan_of(scores))
     assert {(r.imsi, r.category) for r in scores.collect()} == {(d, r.category) for d in "89" for r in model.select("category").collect()}
+
+
+def test_best_rows_are_kept_without_sorting_the_others(spark):
+    rows = spark.range(100).selectExpr("'M2M' m2m_or_human", "cast(id AS string) term", "id % 50 / 10 tf_idf", "'1' imsi", "'2' imei", "3L n")
+    best = top_weight_rows(rows, k=4, multiplicity="n")
+    assert "TakeOrderedAndProject" in plan_of(best)
+    assert [(r.rank, r.term) for r in best.orderBy("rank").collect()] == [(1, "49"), (2, "49"), (3, "49"), (4, "99")]
