@@ -86,3 +86,9 @@ def test_large_catalog_matches_alike_and_joins_the_sessions_once(spark):
 def test_sessions_are_distributed_before_they_carry_catalog_columns(spark, small_dir):
     plan = prepare(*read_inputs(spark, small_dir), buckets=4).sessions._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("BroadcastHashJoin") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_prefixes_are_not_shuffled(spark, small_dir):
+    plan = prepare(*read_inputs(spark, small_dir), buckets=4).sessions._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "imei_8" in above and "imei_8" not in below
