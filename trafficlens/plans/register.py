@@ -29,8 +29,9 @@ def daily_classes(traffic: DataFrame, matched: DataFrame, model: DataFrame) -> D
     several, the model predicts it from all of the date's sessions.
     """
     keys = [DAY, "imsi"]
-    labels = matched.groupBy(*keys).agg(F.min(LABEL).alias("low"), F.max(LABEL).alias("high")).where("low = high")
-    known = labels.select(*keys, F.col("low").alias(LABEL), F.lit("catalog").alias("source"))
+    # Spark sorts rows to find the least text, so it only gets the distinct labels.
+    labels = matched.select(*keys, LABEL).distinct().groupBy(*keys).agg(F.min(LABEL).alias(LABEL), F.count("*").alias("labels"))
+    known = labels.where("labels = 1").select(*keys, LABEL, F.lit("catalog").alias("source"))
     unclear = traffic.join(known.select(*keys), keys, "left_anti")
     # The empty token is in no vocabulary; it lets subscribers without any token be scored too.
     tokens = tokenize(unclear, keys).unionByName(unclear.select(*keys, F.lit("").alias("token"))).distinct()
